@@ -15,7 +15,11 @@ _HERE = Path(__file__).parent
 
 def statement(name: str) -> str:
     """Text of ``<name>.sql`` with its shared fragments filled in."""
-    text = (_HERE / f"{name}.sql").read_text()
+    return expand((_HERE / f"{name}.sql").read_text(), name)
+
+
+def expand(text: str, name: str = "statement") -> str:
+    """Fill the ``{{fragment}}`` placeholders of a statement."""
     parts = {"{{" + p.stem[1:] + "}}": p.read_text().strip() for p in _HERE.glob("_*.sqlpart")}
     while "{{" in text:
         before = text
