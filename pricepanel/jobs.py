@@ -13,11 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.functions.measures import store_group
-from pricepanel.operators import benchmarks, estimates, items, observations, periods, quality, records, samples, tags
+from pricepanel.operators import (
+    benchmarks,
+    estimates,
+    items,
+    observations,
+    outliers,
+    periods,
+    quality,
+    records,
+    samples,
+    tags,
+)
 from pricepanel.plans import report
 from pricepanel.plans.request import ReportRequest
 from pricepanel.plans.requests import MONTHLY_TAG_REQUEST, WEEKLY_ITEM_REQUEST, WEEKLY_TAG_REQUEST
-from pricepanel.session import run_folder
+from pricepanel.session import run_folder, shared_dir
 from pricepanel.sources import ingest, sinks
 from pricepanel.sources.catalog import PanelCatalog
 
@@ -390,3 +401,11 @@ def report_output_write_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     outputs = report.build_report(_catalog(spark, tables_dir), WEEKLY_TAG_REQUEST)
     written = report.write_report(outputs, run_folder(spark, "report"))
     return sinks.read_table(spark, written.data_path).select(*report.REPORT_COLUMNS)
+
+
+def learned_price_outlier_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outlier score of every priced record of a known shop, both grains, all periods."""
+    cat = _catalog(spark, tables_dir)
+    shared_dir(spark)
+    priced = benchmarks.priced_records(observations.observation_measures(cat.observations), cat.shops)
+    return outliers.price_outlier_scores(priced, cat.products, benchmarks.benchmark_ranges(cat.price_benchmarks))
