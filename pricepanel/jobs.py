@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.functions.measures import store_group
+from pricepanel.functions.radix import convert_radix, tag_node_key
 from pricepanel.operators import (
     benchmarks,
     estimates,
@@ -409,3 +410,20 @@ def learned_price_outlier_scores_job(spark: SparkSession, tables_dir: str) -> Da
     shared_dir(spark)
     priced = benchmarks.priced_records(observations.observation_measures(cat.observations), cat.shops)
     return outliers.price_outlier_scores(priced, cat.products, benchmarks.benchmark_ranges(cat.price_benchmarks))
+
+
+def tag_node_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hierarchy node's tag decoded back to its node key: the codec's round trip on real nodes."""
+    nodes = tags.node_tags(_catalog(spark, tables_dir).hierarchy).where(F.col("tag").isNotNull())
+    return nodes.select("node_id", "tag", tag_node_key(F.col("tag")).alias("node_key"))
+
+
+def convert_radix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hierarchy node tags re-based from base 36 to base 10 and to base 16, prefix dropped."""
+    nodes = tags.node_tags(_catalog(spark, tables_dir).hierarchy).where(F.col("tag").isNotNull())
+    return nodes.select(
+        "node_id",
+        "tag",
+        convert_radix(F.col("tag"), from_base=36, to_base=10).alias("node_number"),
+        convert_radix(F.col("tag"), from_base=36, to_base=16).alias("node_number_hex"),
+    )

@@ -88,3 +88,13 @@ def test_empty_lists_are_errors(spark):
         tags.tag_table(spark, [])
     with pytest.raises(ValueError):
         tags.item_mode_mapping(spark, [])
+
+
+def test_node_tags_round_trip_on_stored_hierarchy(spark, sf_dir):
+    from pricepanel import jobs
+
+    rows = jobs.tag_node_keys_job(spark, sf_dir).collect()
+    assert rows and all(r["node_key"] == r["node_id"] for r in rows)
+    numbers = jobs.convert_radix_job(spark, sf_dir).collect()
+    assert all(int(r["node_number"]) == int(r["node_id"][1:]) for r in numbers)
+    assert all(int(r["node_number_hex"], 16) == int(r["node_id"][1:]) for r in numbers)
