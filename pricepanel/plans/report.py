@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pricepanel.functions.measures import MEASURE_COLUMNS, store_group
 from pricepanel.operators import benchmarks, estimates, items, observations, periods, samples, tags
 from pricepanel.plans.request import ReportRequest
+from pricepanel.session import shared_dir
 from pricepanel.sources import sinks
 from pricepanel.sources.catalog import PanelCatalog
 
@@ -72,7 +73,10 @@ def build_report(catalog: PanelCatalog, request: ReportRequest) -> ReportOutputs
     grain = request.grain_code
     period_rows = periods.last_periods(catalog.calendar, grain, request.period_to, request.periods_back)
     ids = periods.period_ids(period_rows)
-    mapping = request_mapping(catalog, request)
+    # The mapping feeds five item filters and an output; materialise it once in
+    # the shared checkpoint folder instead of re-resolving tags for each use.
+    shared_dir(catalog.spark)
+    mapping = request_mapping(catalog, request).checkpoint(eager=True)
     selected = tags.selected_items(mapping)
 
     if not ids:
