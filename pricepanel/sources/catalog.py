@@ -73,6 +73,10 @@ class PanelCatalog:
         df = self.spark.read.parquet(self.path(name))
         return check_schema(df, expected, name)
 
+    def grain_table(self, name: str, grain: str) -> DataFrame:
+        """The weekly or monthly rows of a table that holds both grains."""
+        return self.table(name).where(F.col("grain") == F.lit(grain_code(grain)))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
             return self.table(name)

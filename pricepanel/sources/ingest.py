@@ -73,6 +73,21 @@ def ingest_observations(
     return IngestResult(records_path, quarantine_path)
 
 
+def partition_filter(partitions: list[tuple[str, int]]) -> F.Column:
+    """A predicate on the partition columns that selects exactly ``partitions``.
+
+    Written as literal ``grain = g AND period_id IN (...)`` terms so the scan
+    lists only those partition folders.
+    """
+    by_grain: dict[str, list[int]] = {}
+    for grain, period in partitions:
+        by_grain.setdefault(grain, []).append(period)
+    cond = F.lit(False)
+    for grain, ids in sorted(by_grain.items()):
+        cond = cond | ((F.col("grain") == F.lit(grain)) & F.col("period_id").isin(sorted(ids)))
+    return cond
+
+
 def merge_corrections(spark: SparkSession, records_path: str, staging_path: str) -> list[tuple[str, int]]:
     """Apply corrections in place, rewriting only the partitions that hold a corrected record.
 
@@ -83,12 +98,13 @@ def merge_corrections(spark: SparkSession, records_path: str, staging_path: str)
     content.
     """
     current = read_records(spark, records_path)
+    # Only the flag and partition columns are read to find affected partitions;
+    # the list is bounded by the calendar, not by the data.
     affected = corrected_partitions(current)
-    # The partition list is bounded by the calendar, not by the data.
-    touched = [(r["grain"], int(r["period_id"])) for r in affected.collect()]
+    touched = sorted((r["grain"], int(r["period_id"])) for r in affected.collect())
     if not touched:
         return []
-    rows = current.join(affected, list(PARTITION_COLUMNS), "left_semi")
+    rows = current.where(partition_filter(touched))
     write_records(apply_record_corrections(rows), staging_path)
     sinks.replace_partitions(read_records(spark, staging_path), records_path, PARTITION_COLUMNS)
     return touched
