@@ -9,6 +9,7 @@ start with 0 (tags without an ``L`` or ``P`` prefix) never match.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,18 @@ def tag_table(spark: SparkSession, tags: Sequence[str] | DataFrame) -> DataFrame
         return tags.select(F.col("tag").cast("string"))
     if not tags:
         raise ValueError("the tag list is empty")
-    schema = T.StructType([T.StructField("tag", T.StringType(), True)])
-    return spark.createDataFrame([(t,) for t in tags], schema)
+    literals = F.array(*[F.lit(t).cast("string") for t in tags])
+    return spark.range(1).select(F.explode(literals).alias("tag"))
+
+
+def requested_node_keys(tags: DataFrame, alphabet: str = DEFAULT_ALPHABET) -> list[str]:
+    """Distinct node keys of a requested tag table, collected to the driver.
+
+    Only for tag tables built from a request list, whose size the request
+    bounds; the keys then filter the hierarchy scan directly.
+    """
+    keyed = with_node_keys(tags, alphabet).where(F.col("node_key").isNotNull())
+    return sorted({r["node_key"] for r in keyed.select("node_key").distinct().collect()})
 
 
 def with_node_keys(tags: DataFrame, alphabet: str = DEFAULT_ALPHABET) -> DataFrame:
@@ -48,13 +59,20 @@ def tag_mapping(
     tags: DataFrame,
     hierarchy_ids: Sequence[int],
     alphabet: str = DEFAULT_ALPHABET,
+    node_keys: Sequence[str] | None = None,
 ) -> DataFrame:
     """Every (requested tag occurrence, hierarchy row) pair joined on the node key.
 
     Nothing is deduplicated: a tag requested twice, a node in two hierarchies or
     a repeated hierarchy row each add rows, as the report's tag lists expect.
+    Given the requested ``node_keys``, the hierarchy scan is first narrowed to
+    those node ids, a filter Parquet evaluates on row-group statistics; the
+    join on the key text still decides, so keys with leading zeros never match.
     """
     keyed = with_node_keys(tags, alphabet).where(F.col("node_key").isNotNull())
+    if node_keys is not None:
+        numeric = [Decimal(k) for k in node_keys if len(k.lstrip("0")) <= 38]
+        hierarchy = hierarchy.where(F.col("node_id").isin(numeric) if numeric else F.lit(False))
     nodes = hierarchy_nodes(hierarchy, hierarchy_ids)
     joined = nodes.join(keyed, nodes["node_id"] == keyed["node_key"], "inner")
     return joined.select(*TAG_MAPPING_COLUMNS)

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pricepanel.functions.measures import MEASURE_COLUMNS, store_group
 from pricepanel.operators import benchmarks, estimates, items, observations, periods, samples, tags
 from pricepanel.plans.request import ReportRequest
-from pricepanel.session import shared_dir
 from pricepanel.sources import sinks
 from pricepanel.sources.catalog import PanelCatalog
 
@@ -59,7 +58,8 @@ def request_mapping(catalog: PanelCatalog, request: ReportRequest) -> DataFrame:
     """Tag mapping of the request; placeholder rows in item mode."""
     if request.tag_mode:
         requested = tags.tag_table(catalog.spark, list(request.tags))
-        return tags.tag_mapping(catalog.hierarchy, requested, request.hierarchy_ids, request.alphabet)
+        keys = tags.requested_node_keys(requested, request.alphabet)
+        return tags.tag_mapping(catalog.hierarchy, requested, request.hierarchy_ids, request.alphabet, node_keys=keys)
     return tags.item_mode_mapping(catalog.spark, list(request.item_ids))
 
 
@@ -73,10 +73,9 @@ def build_report(catalog: PanelCatalog, request: ReportRequest) -> ReportOutputs
     grain = request.grain_code
     period_rows = periods.last_periods(catalog.calendar, grain, request.period_to, request.periods_back)
     ids = periods.period_ids(period_rows)
-    # The mapping feeds five item filters and an output; materialise it once in
-    # the shared checkpoint folder instead of re-resolving tags for each use.
-    shared_dir(catalog.spark)
-    mapping = request_mapping(catalog, request).checkpoint(eager=True)
+    # The mapping feeds five item filters; each use is a hierarchy scan narrowed
+    # to the requested node ids, so it is re-read rather than materialised.
+    mapping = request_mapping(catalog, request)
     selected = tags.selected_items(mapping)
 
     if not ids:

@@ -19,6 +19,10 @@ from pricepanel.sources import schemas
 
 GRAINS = {"W": "W", "M": "M", "weekly": "W", "monthly": "M"}
 
+# Paths whose stored schema has been checked in this process; later reads use
+# the declared schema directly and skip reading the file footers again.
+_VERIFIED_PATHS: set[str] = set()
+
 
 class SchemaMismatch(ValueError):
     """A stored table does not carry the columns and types it is declared with."""
@@ -68,10 +72,14 @@ class PanelCatalog:
         if name in self.overrides:
             return self.overrides[name]
         expected = schemas.TABLES[name]
+        path = self.path(name)
+        if path in _VERIFIED_PATHS:
+            return self.spark.read.schema(expected).parquet(path)
         # Read with the file's own schema and compare: a declared read would
         # silently null out a column whose stored type differs.
-        df = self.spark.read.parquet(self.path(name))
-        return check_schema(df, expected, name)
+        checked = check_schema(self.spark.read.parquet(path), expected, name)
+        _VERIFIED_PATHS.add(path)
+        return checked
 
     def grain_table(self, name: str, grain: str) -> DataFrame:
         """The weekly or monthly rows of a table that holds both grains."""
