@@ -1,4 +1,9 @@
-"""Writing tables: partitioned Parquet with whole or per-partition replacement."""
+"""Writing tables: partitioned Parquet with whole or per-partition replacement.
+
+A table this library writes carries a marker file. Replacing output is only
+allowed where the target folder is absent or carries the marker, so a
+mistaken output path can never wipe data that some other process wrote.
+"""
 
 from __future__ import annotations
 
@@ -6,14 +11,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+MARKER = "_PRICEPANEL_TABLE"
+
+
+class RefusedOverwrite(RuntimeError):
+    """The output folder exists and was not written by this library."""
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def _check_replaceable(spark: SparkSession, path: str) -> None:
+    fs, p, jvm = _fs(spark, path)
+    if fs.exists(p) and not fs.exists(jvm.org.apache.hadoop.fs.Path(p, MARKER)):
+        raise RefusedOverwrite(f"{path} exists and is not a table written by this library")
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    fs, p, jvm = _fs(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(p, MARKER), True).close()
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> str:
-    """Write ``df`` to ``path``, replacing earlier output there; returns ``path``.
+    """Write ``df`` to ``path``, replacing an earlier table written there; returns ``path``.
 
     A ``rebalance`` hint clusters rows by the partition columns, so each task
     writes few files per partition, while adaptive execution splits a partition
     that is far larger than the others into advisory-sized pieces.
     """
+    spark = df.sparkSession
+    _check_replaceable(spark, path)
     out = df
     if partition_by:
         out = out.hint("rebalance", *partition_by)
@@ -23,11 +53,14 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt:
     if fmt == "csv":
         writer = writer.option("header", "true")
     writer.save(path)
+    _mark(spark, path)
     return path
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
     """Overwrite only the partitions present in ``df``; other partitions stay as they are."""
+    spark = df.sparkSession
+    _check_replaceable(spark, path)
     (
         df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
@@ -35,6 +68,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
         .partitionBy(*partition_by)
         .parquet(path)
     )
+    _mark(spark, path)
     return path
 
 

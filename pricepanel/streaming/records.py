@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricepanel.functions.measures import fact_sales, value
 from pricepanel.operators.observations import known_records
 from pricepanel.operators.quality import LATE_AFTER_DAYS, with_delay
+from pricepanel.sources import sinks
 from pricepanel.sources.ingest import PARTITION_COLUMNS, classify_records
 from pricepanel.sources.schemas import OBSERVATION_COLUMNS, OBSERVATIONS
 
@@ -129,7 +130,7 @@ def start_channel_totals(
     totals = channel_totals(record_stream(spark, landing_dir, max_files_per_trigger), shops)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        sinks.write_table(batch, output_path)
 
     writer = (
         totals.writeStream.outputMode("complete")

@@ -43,3 +43,17 @@ def test_report_over_partitioned_records_prunes_and_matches(spark, sf_dir):
         pruned.explain("formatted")
     filters = [line for line in buf.getvalue().splitlines() if line.startswith("PartitionFilters") and "period_id" in line]
     assert filters and "INSET 202446," in filters[0]
+
+
+def test_writers_refuse_foreign_folders(spark):
+    from pricepanel.sources import sinks
+
+    folder = tempfile.mkdtemp(prefix="foreign-")
+    foreign = f"{folder}/data"
+    spark.range(3).write.parquet(foreign)
+    with pytest.raises(sinks.RefusedOverwrite):
+        sinks.write_table(spark.range(2), foreign)
+    assert spark.read.parquet(foreign).count() == 3
+    ours = sinks.write_table(spark.range(2), f"{folder}/ours")
+    sinks.write_table(spark.range(5), ours)
+    assert spark.read.parquet(ours).count() == 5
