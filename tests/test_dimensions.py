@@ -98,3 +98,15 @@ def test_late_arrival_uses_utc_date(spark):
     row = quality.late_arrival_profile(recs, cal).collect()[0]
     assert (row["rows"], row["late_rows"], row["max_delay_days"]) == (2, 1, 29)
     assert F is not None
+
+
+def test_market_membership_changes_skip_gaps(spark):
+    cal = _calendar(spark, [1, 2, 3, 4, 5])
+    sm = table(
+        spark,
+        "shop_markets",
+        [("W", 1, "S1", "M1", 0), ("W", 2, "S1", "M1", 0), ("W", 2, "S1", "M2", 0), ("W", 2, "S1", "M2", 1),
+         ("W", 3, "S1", "M2", 0), ("W", 5, "S1", "M3", 0), ("W", 1, "S2", "M1", 0), ("W", 2, "S2", "M1", 0)],
+    )
+    got = sorted(tuple(r) for r in samples.market_membership_changes(sm, periods.period_sequence(cal)).collect())
+    assert got == [("W", "S1", 2, 1, ["M1"], ["M1", "M2"]), ("W", "S1", 3, 2, ["M1", "M2"], ["M2"])]
