@@ -370,8 +370,10 @@ def price_report_by_tags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_report_by_tags_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 49-column monthly report for the standard tag request."""
-    return _report_data(spark, tables_dir, MONTHLY_TAG_REQUEST)
+    """The monthly report for the standard tag request, written as tag mapping plus data; the data read back."""
+    outputs = report.build_report(_catalog(spark, tables_dir), MONTHLY_TAG_REQUEST)
+    written = report.write_report(outputs, run_folder(spark, "report_monthly"))
+    return sinks.read_table(spark, written.data_path).select(*report.REPORT_COLUMNS)
 
 
 def price_report_by_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -427,3 +429,8 @@ def convert_radix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         convert_radix(F.col("tag"), from_base=36, to_base=10).alias("node_number"),
         convert_radix(F.col("tag"), from_base=36, to_base=16).alias("node_number_hex"),
     )
+
+
+def flagged_price_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per grain and period, the records with the highest outlier scores: the manual-check queue."""
+    return outliers.review_queue(learned_price_outlier_scores_job(spark, tables_dir))

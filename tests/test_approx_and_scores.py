@@ -56,3 +56,24 @@ def test_planted_outliers_score_highest(spark):
     assert {r["shop_id"] for r in scored[:2]} == {"S99", "S98"}
     assert all(r["flagged"] for r in scored[:2])
     assert not any(r["flagged"] for r in scored[2:])
+
+
+def test_review_queue_equals_sorted_head_per_period(spark):
+    from pricepanel.operators.outliers import review_queue
+
+    # made-up scores: two periods, ties on score broken by shop
+    rows = []
+    for period in (1, 2):
+        for i in range(30):
+            rows.append(("W", period, f"S{i % 7}", i, "C", float(i), float((i * 37) % 11), (i * 37) % 11 > 3))
+    df = spark.createDataFrame(
+        rows, "grain string, period_id int, shop_id string, item_id long, code_ref string, fact_price double, score double, flagged boolean"
+    )
+    got = sorted((r["period_id"], r["review_rank"], r["item_id"]) for r in review_queue(df, per_period=5).collect())
+    pdf = df.toPandas()
+    pdf = pdf[pdf.flagged].sort_values(["period_id", "score", "shop_id", "item_id"], ascending=[True, False, True, True])
+    expected = []
+    for period, g in pdf.groupby("period_id"):
+        for rank, item in enumerate(g["item_id"].head(5), start=1):
+            expected.append((period, rank, item))
+    assert got == expected
