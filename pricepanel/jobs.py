@@ -73,24 +73,29 @@ def tag_mapping_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def selected_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct items selected by the standard tag request: the item filter of the report."""
     return tags.selected_items(_standard_mapping(_catalog(spark, tables_dir)))
 
 
 def item_tag_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per selected item, the sorted tags that selected it, repeats kept, as the report's tags column."""
     return tags.item_tag_lists(_standard_mapping(_catalog(spark, tables_dir)))
 
 
 def unresolved_tags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested tags of the standard request that select nothing, with the reason, to catch typos before a run."""
     cat = _catalog(spark, tables_dir)
     requested = tags.tag_table(spark, list(WEEKLY_TAG_REQUEST.tags))
     return tags.unresolved_tags(_standard_mapping(cat), requested)
 
 
 def node_tags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hierarchy node with its tag and how many hierarchies and items it covers, so users can choose tags."""
     return tags.node_tags(_catalog(spark, tables_dir).hierarchy)
 
 
 def duplicate_hierarchy_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hierarchy rows stored more than once; they duplicate tags in the mapping and tag lists."""
     return tags.duplicate_hierarchy_rows(_catalog(spark, tables_dir).hierarchy)
 
 
@@ -98,10 +103,12 @@ def duplicate_hierarchy_rows_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def observation_measures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every known-layout record with the eight common measures (prices, sales, value, stock, purchases)."""
     return observations.observation_measures(_catalog(spark, tables_dir).observations)
 
 
 def observation_descriptions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record with its description and period-valid suffix, multiplied by duplicate or overlapping texts."""
     cat = _catalog(spark, tables_dir)
     return observations.observation_descriptions(cat.observations, cat.descriptions, cat.description_suffixes)
 
@@ -133,51 +140,62 @@ def monthly_extract_observations_job(spark: SparkSession, tables_dir: str) -> Da
 
 
 def store_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark peer group of every shop: country and shop type, NULL when either is missing."""
     shops = _catalog(spark, tables_dir).shops
     return shops.select("shop_id", "channel", store_group().alias("store_group"))
 
 
 def record_type_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and shops per stored record type, exposing layouts the report silently drops."""
     return quality.record_type_profile(_catalog(spark, tables_dir).observations)
 
 
 def unknown_shop_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shop ids in records that match no shop exactly, with a hint whether trimming and upper-casing would."""
     cat = _catalog(spark, tables_dir)
     return quality.unknown_shop_records(cat.observations, cat.shops)
 
 
 def unknown_item_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item ids in records missing from the product master, with record and shop counts."""
     cat = _catalog(spark, tables_dir)
     return items.unknown_item_records(cat.observations, cat.products)
 
 
 def zero_unit_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per grain, period and shop: volumetric records whose zero or missing units leave no price."""
     return quality.zero_unit_records(_catalog(spark, tables_dir).observations)
 
 
 def exact_duplicate_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records stored more than once, identical in every column, with their copy count."""
     return quality.exact_duplicate_records(_catalog(spark, tables_dir).observations)
 
 
 def late_arrival_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per grain and period: records, records later than 28 days after the period ended, longest delay."""
     cat = _catalog(spark, tables_dir)
     return quality.late_arrival_profile(cat.observations, cat.calendar)
 
 
 def panel_continuity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shop and grain: maximal runs of consecutive calendar periods with records."""
     cat = _catalog(spark, tables_dir)
     return quality.panel_continuity(cat.observations, periods.period_sequence(cat.calendar))
 
 
 def item_shop_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per grain, period and item: distinct reporting shops and records."""
     return quality.item_shop_coverage(observations.known_records(_catalog(spark, tables_dir).observations))
 
 
 def approx_item_shop_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item coverage with a sketch-based distinct shop count, cheap over the full history."""
     return quality.approx_item_shop_coverage(observations.known_records(_catalog(spark, tables_dir).observations))
 
 
 def price_changes_between_periods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shop and item code: change of the average weekly fact price against the previous calendar week."""
     cat = _catalog(spark, tables_dir)
     sequence = periods.period_sequence(cat.calendar.where(F.col("grain") == "W"))
     return quality.price_changes_between_periods(_weekly_measures(cat), sequence)
@@ -213,24 +231,29 @@ def ingest_observations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def market_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per grain, period and shop: the text list of valid market memberships."""
     cat = _catalog(spark, tables_dir)
     return samples.market_lists(cat.shop_markets, cat.markets)
 
 
 def sample_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weekly period and shop: market list, sample list and largest sample weight."""
     return _weekly_profile(_catalog(spark, tables_dir))
 
 
 def monthly_sample_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per monthly period and shop: market list, sample list and largest sample weight."""
     cat = _catalog(spark, tables_dir)
     return samples.sample_profile(cat.shop_markets, cat.markets, cat.shop_samples, "M")
 
 
 def sample_weight_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per grain, period and sample: shops, rows, weight sum and missing weights."""
     return samples.sample_weight_totals(_catalog(spark, tables_dir).shop_samples)
 
 
 def market_membership_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shops whose market set differs from the one in the calendar period just before."""
     cat = _catalog(spark, tables_dir)
     return samples.market_membership_changes(cat.shop_markets, periods.period_sequence(cat.calendar))
 
@@ -258,37 +281,45 @@ def weight_fallbacks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def item_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item with a category and a wanted attribute: category path and the five attribute columns."""
     cat = _catalog(spark, tables_dir)
     return items.item_profile(cat.products, cat.item_attributes)
 
 
 def items_without_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that leave the report because they lack a category or every wanted attribute."""
     cat = _catalog(spark, tables_dir)
     return items.items_without_profile(cat.products, cat.item_attributes)
 
 
 def attribute_value_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items holding several texts for one wanted attribute, and the text the report keeps."""
     return items.attribute_value_conflicts(_catalog(spark, tables_dir).item_attributes)
 
 
 def conversion_factors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item: its distinct internal conversion factors in numeric order, as text."""
     return items.conversion_factors(_catalog(spark, tables_dir).products)
 
 
 def conversion_factor_mismatch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volumetric records whose conversion factor is not registered for their item."""
     cat = _catalog(spark, tables_dir)
     return items.conversion_factor_mismatch(cat.observations, cat.products)
 
 
 def duplicate_description_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Description keys held by more than one row, which multiply report rows."""
     return quality.duplicate_description_keys(_catalog(spark, tables_dir).descriptions)
 
 
 def overlapping_suffix_ranges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of suffix versions of one code whose validity ranges overlap."""
     return quality.overlapping_suffix_ranges(_catalog(spark, tables_dir).description_suffixes)
 
 
 def overlapping_market_ranges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of market label versions whose validity ranges overlap."""
     return quality.overlapping_market_ranges(_catalog(spark, tables_dir).markets)
 
 
@@ -296,24 +327,29 @@ def overlapping_market_ranges_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def benchmark_ranges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item benchmark prices per store group with each key's lowest and highest price."""
     return benchmarks.benchmark_ranges(_catalog(spark, tables_dir).price_benchmarks)
 
 
 def irregular_benchmark_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item benchmark rows whose key is not a plain number or is zero-padded."""
     return benchmarks.irregular_benchmark_keys(_catalog(spark, tables_dir).price_benchmarks)
 
 
 def benchmark_match_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of a known shop beside the benchmark price for its item and store group."""
     cat = _catalog(spark, tables_dir)
     measures = observations.observation_measures(cat.observations)
     return benchmarks.benchmark_match(measures, cat.shops, cat.price_benchmarks)
 
 
 def price_outside_benchmark_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records priced below or above their item's benchmark range."""
     return benchmarks.price_outside_benchmark_range(benchmark_match_job(spark, tables_dir))
 
 
 def benchmark_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weekly period and store group: records and how many find a benchmark price."""
     cat = _catalog(spark, tables_dir)
     return benchmarks.benchmark_coverage(_weekly_measures(cat), cat.shops, cat.price_benchmarks)
 
@@ -333,6 +369,7 @@ def benchmark_recompute_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_price_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile fact price per item and store group, last 12 weeks."""
     return benchmarks.approx_price_quantiles(_recent_priced(_catalog(spark, tables_dir)))
 
 
@@ -340,19 +377,23 @@ def approx_price_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def expanded_measures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every weekly record of a known shop with its weight and market-expanded sales and value."""
     return _weekly_expanded(_catalog(spark, tables_dir))
 
 
 def expanded_totals_by_channel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Market estimates per weekly period and channel."""
     return estimates.expanded_totals_by_channel(_weekly_expanded(_catalog(spark, tables_dir), ("channel",)))
 
 
 def expanded_totals_by_module_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Market estimates per weekly period and product module."""
     cat = _catalog(spark, tables_dir)
     return estimates.expanded_totals_by_module(_weekly_expanded(cat), cat.products)
 
 
 def top_items_by_expanded_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five items with the largest expanded value per weekly period and module."""
     cat = _catalog(spark, tables_dir)
     return estimates.top_items_by_expanded_value(_weekly_expanded(cat), cat.products)
 
@@ -388,14 +429,17 @@ def _written_price_checks(spark: SparkSession, tables_dir: str, request: ReportR
 
 
 def price_check_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key figures of the weekly tag report, written partitioned by period and read back."""
     return _written_price_checks(spark, tables_dir, WEEKLY_TAG_REQUEST, "price_checks")
 
 
 def price_check_rows_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key figures of the monthly tag report, written partitioned by period and read back."""
     return _written_price_checks(spark, tables_dir, MONTHLY_TAG_REQUEST, "price_checks_monthly")
 
 
 def price_check_rows_by_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key figures of the weekly item-list report, written partitioned by period and read back."""
     return _written_price_checks(spark, tables_dir, WEEKLY_ITEM_REQUEST, "price_checks_by_items")
 
 
