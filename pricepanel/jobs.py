@@ -478,3 +478,15 @@ def convert_radix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flagged_price_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per grain and period, the records with the highest outlier scores: the manual-check queue."""
     return outliers.review_queue(learned_price_outlier_scores_job(spark, tables_dir))
+
+
+def shop_price_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per grain, period and shop: geometric-mean price level against the store group's benchmarks."""
+    return benchmarks.shop_price_index(benchmark_match_job(spark, tables_dir))
+
+
+def price_report_current_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly tag report over the current records: re-sent copies removed, corrections applied."""
+    cat = _catalog(spark, tables_dir)
+    current = records.apply_record_corrections(records.dedupe_resent_records(cat.observations))
+    return report.build_report(cat.with_table("observations", current), WEEKLY_TAG_REQUEST).data

@@ -144,3 +144,26 @@ def approx_price_quantiles(priced: DataFrame, accuracy: int = 10000) -> DataFram
         "item_id", "store_group", "records",
         F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p90"),
     )
+
+
+def shop_price_index(matched: DataFrame) -> DataFrame:
+    """Per (grain, period, shop): how the shop's prices sit against the benchmarks of its group.
+
+    ``price_index`` is the geometric mean of fact price over benchmark mean
+    price across the shop's matched records (1.0 = at benchmark), so one
+    expensive item cannot dominate. Records without a positive price or
+    benchmark count in ``records`` only. A sum of logs aggregates map-side,
+    so a shop holding many records costs no more than a small one.
+    """
+    ratio = F.when(
+        (F.col("fact_price") > 0) & (F.col("mean_price") > 0), F.log(F.col("fact_price") / F.col("mean_price"))
+    )
+    out = matched.withColumn("_lr", ratio).groupBy("grain", "period_id", "shop_id", "store_group").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count("_lr").alias("matched_records"),
+        F.avg("_lr").alias("_mean_log"),
+    )
+    return out.select(
+        "grain", "period_id", "shop_id", "store_group", "records", "matched_records",
+        F.exp(F.col("_mean_log")).alias("price_index"),
+    )

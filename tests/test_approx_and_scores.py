@@ -77,3 +77,26 @@ def test_review_queue_equals_sorted_head_per_period(spark):
         for rank, item in enumerate(g["item_id"].head(5), start=1):
             expected.append((period, rank, item))
     assert got == expected
+
+
+def test_shop_price_index_equals_pandas(spark, sf_dir):
+    import numpy as np
+
+    matched = jobs.benchmark_match_job(spark, sf_dir)
+    got = {
+        (r["grain"], r["period_id"], r["shop_id"], r["store_group"]): (r["records"], r["matched_records"], r["price_index"])
+        for r in jobs.shop_price_index_job(spark, sf_dir).collect()
+    }
+    pdf = matched.toPandas()
+    ok = (pdf.fact_price > 0) & (pdf.mean_price > 0)
+    pdf["lr"] = np.where(ok, np.log(pdf.fact_price.where(ok, 1.0) / pdf.mean_price.where(ok, 1.0)), np.nan)
+    grouped = pdf.groupby(["grain", "period_id", "shop_id", "store_group"], dropna=False)
+    assert len(got) == grouped.ngroups
+    for key, g in grouped:
+        key = tuple(None if isinstance(k, float) and math.isnan(k) else k for k in key)
+        records, matched_n, index = got[key]
+        assert records == len(g) and matched_n == g.lr.notna().sum()
+        if matched_n:
+            assert math.isclose(index, math.exp(g.lr.mean()), rel_tol=1e-9)
+        else:
+            assert index is None

@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from pricepanel.operators import benchmarks, items, observations, periods, quality, samples
 from tests.helpers import observations as obs_rows
@@ -97,7 +96,6 @@ def test_late_arrival_uses_utc_date(spark):
     recs = obs_rows(spark, [dict(period_id=202501, received_at=dt.datetime(2025, 2, 4, 23, 59)), dict(period_id=202501, received_at=dt.datetime(2025, 2, 5, 0, 1))])
     row = quality.late_arrival_profile(recs, cal).collect()[0]
     assert (row["rows"], row["late_rows"], row["max_delay_days"]) == (2, 1, 29)
-    assert F is not None
 
 
 def test_market_membership_changes_skip_gaps(spark):
