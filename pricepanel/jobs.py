@@ -213,7 +213,7 @@ def apply_record_corrections_job(spark: SparkSession, tables_dir: str) -> DataFr
     cat = _catalog(spark, tables_dir)
     folder = run_folder(spark, "corrected")
     path = ingest.write_records(records.dedupe_resent_records(cat.observations), f"{folder}/records")
-    ingest.merge_corrections(spark, path, f"{folder}/staging")
+    ingest.merge_corrections(spark, path)
     return ingest.read_records(spark, path)
 
 

@@ -88,14 +88,15 @@ def partition_filter(partitions: list[tuple[str, int]]) -> F.Column:
     return cond
 
 
-def merge_corrections(spark: SparkSession, records_path: str, staging_path: str) -> list[tuple[str, int]]:
+def merge_corrections(spark: SparkSession, records_path: str) -> list[tuple[str, int]]:
     """Apply corrections in place, rewriting only the partitions that hold a corrected record.
 
-    The corrected rows of those partitions are first written to
-    ``staging_path`` (a table cannot be overwritten while it is being read),
-    then swapped in with a dynamic partition overwrite. Returns the rewritten
-    (grain, period_id) partitions; running it again rewrites them to the same
-    content.
+    The corrected rows of those partitions replace them through a dynamic
+    partition overwrite. Spark writes the new files to a staging folder and
+    swaps the partitions only when the whole job has succeeded, after every
+    input file was read, so a failed or retried run leaves the table intact.
+    Returns the rewritten (grain, period_id) partitions; running it again
+    rewrites them to the same content.
     """
     current = read_records(spark, records_path)
     # Only the flag and partition columns are read to find affected partitions;
@@ -105,6 +106,5 @@ def merge_corrections(spark: SparkSession, records_path: str, staging_path: str)
     if not touched:
         return []
     rows = current.where(partition_filter(touched))
-    write_records(apply_record_corrections(rows), staging_path)
-    sinks.replace_partitions(read_records(spark, staging_path), records_path, PARTITION_COLUMNS)
+    sinks.replace_partitions(apply_record_corrections(rows).select(*OBSERVATION_COLUMNS), records_path, PARTITION_COLUMNS)
     return touched

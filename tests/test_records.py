@@ -52,7 +52,7 @@ def test_merge_rewrites_only_corrected_partitions(spark):
     path = ingest.write_records(records.dedupe_resent_records(_rows(spark)), f"{folder}/records")
     untouched = f"{path}/grain=W/period_id=202502"
     before = {f: os.stat(f"{untouched}/{f}").st_mtime_ns for f in os.listdir(untouched)}
-    touched = ingest.merge_corrections(spark, path, f"{folder}/staging")
+    touched = ingest.merge_corrections(spark, path)
     assert touched == [("W", 202501)]
     after = {f: os.stat(f"{untouched}/{f}").st_mtime_ns for f in os.listdir(untouched)}
     assert before == after
