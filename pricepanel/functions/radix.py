@@ -121,6 +121,6 @@ def node_tag(node_id_text: Column, alphabet: str = DEFAULT_ALPHABET) -> Column:
     """
     prefix = F.substring(node_id_text, 1, 1)
     letter = F.when(prefix == F.lit(TAG_PREFIXES["L"]), F.lit("L")).when(prefix == F.lit(TAG_PREFIXES["P"]), F.lit("P"))
-    number = F.substring(node_id_text, 2, 1 << 30).cast(_BIG)
+    number = F.substring(node_id_text, 2, 1 << 30).try_cast(_BIG)
     ok = (F.length(node_id_text) >= NODE_NUMBER_WIDTH + 1) & (number > 0) & letter.isNotNull()
     return F.when(ok, F.concat(letter, encode_number(number, alphabet, 36)))
