@@ -5,7 +5,7 @@ regular shelf price (slot5). An ``AUDIT_DTYPE`` record carries stock (slot1),
 purchases (slot2), the audited price (slot3) and units sold (slot4). These
 expressions map both layouts onto one set of measures. Prices stay exact
 decimals and round half away from zero; only the market expansion switches to
-doubles and rounds half to even, as the published report does.
+doubles and rounds half to even, so sums of expanded cents stay unbiased.
 """
 
 from __future__ import annotations

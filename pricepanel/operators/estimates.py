@@ -2,8 +2,7 @@
 
 The weight of a record is its shop's rounded largest sample weight in that
 period, or the shop's own fallback weight when there is none. The product is
-taken in double precision and rounded half to even at the cent, as the
-published report does.
+taken in double precision and rounded half to even at the cent.
 """
 
 from __future__ import annotations
