@@ -56,3 +56,45 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder for one job run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+MIB = 1 << 20
+# Above this many reducers the map-output bookkeeping outweighs smaller tasks.
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def scale_settings(shuffle_bytes: int, total_cores: int, target_partition_bytes: int = 256 * MIB) -> dict[str, str]:
+    """Session settings for a run that shuffles about ``shuffle_bytes`` over ``total_cores``.
+
+    The initial shuffle partition count is sized so each partition holds about
+    ``target_partition_bytes`` (never fewer than two waves of tasks), and
+    adaptive execution coalesces small partitions, splits skewed ones in joins
+    and rebalances, and turns a join into a broadcast only when the side's
+    measured size is under the threshold. Scan splits match the target size so
+    a task's input fits comfortably in executor memory.
+    """
+    if shuffle_bytes < 0 or total_cores < 1:
+        raise ValueError("shuffle_bytes must be non-negative and total_cores positive")
+    partitions = -(-shuffle_bytes // target_partition_bytes)
+    partitions = min(max(partitions, 2 * total_cores), MAX_SHUFFLE_PARTITIONS)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target_partition_bytes),
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * MIB),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * MIB),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """Apply runtime SQL settings (for example :func:`scale_settings`) to a running session."""
+    for key, val in settings.items():
+        spark.conf.set(key, val)
+    return spark

@@ -57,3 +57,16 @@ def test_writers_refuse_foreign_folders(spark):
     ours = sinks.write_table(spark.range(2), f"{folder}/ours")
     sinks.write_table(spark.range(5), ours)
     assert spark.read.parquet(ours).count() == 5
+
+
+def test_scale_settings_size_partitions():
+    from pricepanel.session import scale_settings
+
+    big = scale_settings(100 * (1 << 40), total_cores=8000)
+    assert big["spark.sql.shuffle.partitions"] == "100000"
+    mid = scale_settings(5 * (1 << 40), total_cores=8000)
+    assert mid["spark.sql.shuffle.partitions"] == str(5 * (1 << 40) // (256 << 20))
+    small = scale_settings(1 << 20, total_cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    with pytest.raises(ValueError):
+        scale_settings(1, total_cores=0)
