@@ -28,7 +28,7 @@ from pricepanel.operators import (
 )
 from pricepanel.plans import report
 from pricepanel.plans.request import ReportRequest
-from pricepanel.plans.requests import MONTHLY_TAG_REQUEST, WEEKLY_ITEM_REQUEST, WEEKLY_TAG_REQUEST
+from pricepanel.plans.requests import MONTHLY_ITEM_REQUEST, MONTHLY_TAG_REQUEST, WEEKLY_ITEM_REQUEST, WEEKLY_TAG_REQUEST
 from pricepanel.session import run_folder, shared_dir
 from pricepanel.sources import ingest, sinks
 from pricepanel.sources.catalog import PanelCatalog
@@ -490,3 +490,13 @@ def price_report_current_records_job(spark: SparkSession, tables_dir: str) -> Da
     cat = _catalog(spark, tables_dir)
     current = records.apply_record_corrections(records.dedupe_resent_records(cat.observations))
     return report.build_report(cat.with_table("observations", current), WEEKLY_TAG_REQUEST).data
+
+
+def price_report_by_items_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 49-column monthly report for the standard item list."""
+    return _report_data(spark, tables_dir, MONTHLY_ITEM_REQUEST)
+
+
+def price_report_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weekly period and channel of the standard tag report: rows, coverage and prices out of range."""
+    return report.report_summary(_report_data(spark, tables_dir, WEEKLY_TAG_REQUEST))

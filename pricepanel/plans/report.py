@@ -152,3 +152,20 @@ def write_report(outputs: ReportOutputs, folder: str, fmt: str = "parquet") -> W
     mapping_path = sinks.write_table(outputs.tag_mapping, f"{folder}/tag_mapping", fmt=fmt)
     data_path = sinks.write_table(data, f"{folder}/data", ("period_id",), fmt=fmt)
     return WrittenReport(mapping_path, data_path)
+
+
+def report_summary(report_data: DataFrame) -> DataFrame:
+    """Per (period, channel) of a report: size, coverage of benchmarks and samples, prices out of range.
+
+    A one-glance check of a report run before anyone reads its rows.
+    """
+    outside = (F.col("fact_price") < F.col("min_mean_price")) | (F.col("fact_price") > F.col("max_mean_price"))
+    return report_data.groupBy("period_id", "channel").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("shop_id").alias("shops"),
+        F.countDistinct("item_id").alias("items"),
+        F.count("mean_price").alias("with_benchmark"),
+        F.count_if(F.coalesce(outside, F.lit(False))).alias("outside_range"),
+        F.count("sample_weight").alias("with_sample_weight"),
+        F.sum("expanded_value").alias("expanded_value"),
+    )

@@ -39,3 +39,11 @@ WEEKLY_ITEM_REQUEST = ReportRequest(
     periods_back=12,
     item_ids=STANDARD_ITEMS,
 )
+
+MONTHLY_ITEM_REQUEST = ReportRequest(
+    channels=STANDARD_CHANNELS,
+    grain="M",
+    period_to=202505,
+    periods_back=6,
+    item_ids=STANDARD_ITEMS,
+)

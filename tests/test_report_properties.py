@@ -57,3 +57,20 @@ def test_csv_output_joins_tags(spark, sf_dir, tmp_path):
     back = sinks.read_table(spark, written.data_path, fmt="csv")
     assert back.count() == build_report(cat, WEEKLY_TAG_REQUEST).data.count()
     assert back.where(F.col("tags").contains("[")).count() == 0
+
+
+def test_report_summary_equals_pandas(spark, sf_dir):
+    from pricepanel.plans.report import report_summary
+
+    data = build_report(PanelCatalog(spark, sf_dir), WEEKLY_TAG_REQUEST).data
+    got = {(r["period_id"], r["channel"]): tuple(r)[2:] for r in report_summary(data).collect()}
+    pdf = data.select("period_id", "channel", "shop_id", "item_id", "mean_price", "fact_price", "min_mean_price",
+                      "max_mean_price", "sample_weight", "expanded_value").toPandas()
+    for (period, channel), g in pdf.groupby(["period_id", "channel"]):
+        outside = ((g.fact_price < g.min_mean_price) | (g.fact_price > g.max_mean_price)).sum()
+        rows, shops, items, bench, out, weighted, value = got[(period, channel)]
+        assert (rows, shops, items, bench, out, weighted) == (
+            len(g), g.shop_id.nunique(), g.item_id.nunique(), g.mean_price.notna().sum(), outside, g.sample_weight.notna().sum()
+        )
+        assert abs(value - g.expanded_value.sum()) < 1e-6 * max(1.0, abs(value))
+    assert len(got) == pdf.groupby(["period_id", "channel"]).ngroups
