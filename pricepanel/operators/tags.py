@@ -30,14 +30,21 @@ def tag_table(spark: SparkSession, tags: Sequence[str] | DataFrame) -> DataFrame
     return spark.range(1).select(F.explode(literals).alias("tag"))
 
 
-def requested_node_keys(tags: DataFrame, alphabet: str = DEFAULT_ALPHABET) -> list[str]:
-    """Distinct node keys of a requested tag table, collected to the driver.
+def keyed_request(spark: SparkSession, tags: DataFrame, alphabet: str = DEFAULT_ALPHABET) -> tuple[DataFrame, list[str]]:
+    """Decode a requested tag table once and return it as literal (tag, node_key) rows plus the keys.
 
-    Only for tag tables built from a request list, whose size the request
-    bounds; the keys then filter the hierarchy scan directly.
+    Only for tag tables built from a request list, whose length bounds the
+    collected rows. The literal table keeps the report's plan small (the
+    decoding expression is not repeated in every use of the mapping) and the
+    keys filter the hierarchy scan directly.
     """
-    keyed = with_node_keys(tags, alphabet).where(F.col("node_key").isNotNull())
-    return sorted({r["node_key"] for r in keyed.select("node_key").distinct().collect()})
+    rows = with_node_keys(tags, alphabet).select("tag", "node_key").collect()
+    pairs = F.array(
+        *[F.struct(F.lit(r["tag"]).cast("string").alias("tag"), F.lit(r["node_key"]).cast("string").alias("node_key")) for r in rows]
+    )
+    table = spark.range(1).select(F.explode(pairs).alias("p")).select("p.tag", "p.node_key")
+    keys = sorted({r["node_key"] for r in rows if r["node_key"] is not None})
+    return table, keys
 
 
 def with_node_keys(tags: DataFrame, alphabet: str = DEFAULT_ALPHABET) -> DataFrame:
@@ -65,11 +72,13 @@ def tag_mapping(
 
     Nothing is deduplicated: a tag requested twice, a node in two hierarchies or
     a repeated hierarchy row each add rows, as the report's tag lists expect.
+    ``tags`` may already carry ``node_key`` (see :func:`keyed_request`).
     Given the requested ``node_keys``, the hierarchy scan is first narrowed to
     those node ids, a filter Parquet evaluates on row-group statistics; the
     join on the key text still decides, so keys with leading zeros never match.
     """
-    keyed = with_node_keys(tags, alphabet).where(F.col("node_key").isNotNull())
+    keyed = tags if "node_key" in tags.columns else with_node_keys(tags, alphabet)
+    keyed = keyed.where(F.col("node_key").isNotNull())
     if node_keys is not None:
         numeric = [Decimal(k) for k in node_keys if len(k.lstrip("0")) <= 38]
         hierarchy = hierarchy.where(F.col("node_id").isin(numeric) if numeric else F.lit(False))

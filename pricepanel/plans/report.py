@@ -58,8 +58,8 @@ def request_mapping(catalog: PanelCatalog, request: ReportRequest) -> DataFrame:
     """Tag mapping of the request; placeholder rows in item mode."""
     if request.tag_mode:
         requested = tags.tag_table(catalog.spark, list(request.tags))
-        keys = tags.requested_node_keys(requested, request.alphabet)
-        return tags.tag_mapping(catalog.hierarchy, requested, request.hierarchy_ids, request.alphabet, node_keys=keys)
+        keyed, keys = tags.keyed_request(catalog.spark, requested, request.alphabet)
+        return tags.tag_mapping(catalog.hierarchy, keyed, request.hierarchy_ids, request.alphabet, node_keys=keys)
     return tags.item_mode_mapping(catalog.spark, list(request.item_ids))
 
 
