@@ -177,8 +177,14 @@ def item_shop_coverage(known: DataFrame) -> DataFrame:
     )
 
 
-def approx_item_shop_coverage(known: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As :func:`item_shop_coverage` with a HyperLogLog++ shop count (fixed memory per group)."""
+def approx_item_shop_coverage(known: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """As :func:`item_shop_coverage` with a HyperLogLog++ shop count (fixed memory per group).
+
+    At ``rsd`` 0.02 the sketch keeps 4096 registers (about 3 KiB per group) and
+    its relative standard error is about 1.6 %, so a 5 % error bound holds for
+    well over 99 % of groups; small groups are counted almost exactly by the
+    sketch's linear-counting range.
+    """
     out = known.groupBy("grain", "period_id", "item_id").agg(
         F.approx_count_distinct("shop_id", rsd).alias("shops_approx"), F.count(F.lit(1)).alias("records")
     )
