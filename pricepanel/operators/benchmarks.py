@@ -130,12 +130,13 @@ def benchmark_recompute(priced: DataFrame) -> DataFrame:
     )
 
 
-def approx_price_quantiles(priced: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_price_quantiles(priced: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of fact price per (item, store group).
 
     ``percentile_approx`` keeps a bounded sketch per group and merges sketches
     map-side, so a hot group costs no more memory than a small one; each
-    result is an actual value within ``1/accuracy`` of the exact rank.
+    result is an actual value whose rank is within ``1/accuracy`` (0.1 %) of
+    the group size from the exact rank, inside a 1 % allowance.
     """
     rows = priced.where(F.col("fact_price").isNotNull())
     q = F.percentile_approx(F.col("fact_price").cast("double"), [0.1, 0.5, 0.9], accuracy)
