@@ -80,30 +80,38 @@ def overlapping_ranges(
 ) -> DataFrame:
     """Pairs of rows with equal ``keys`` whose inclusive ranges overlap, each pair once.
 
-    Row ``a`` is the one that sorts first by ``order``. A pair overlaps when
-    each start is at most the other's end, so ``b`` starts inside ``a``'s range
-    (or, for ranges written backwards, the general test holds). To avoid
-    comparing every pair of versions of a key, each range is listed under the
-    years it covers and joined to the year of the other row's start: a range
-    equi-join on (keys, year) plus the exact test.
+    Row ``a`` is the one that sorts first by ``order``. Two ranges overlap when
+    each starts at or before the other's end, which for ``a`` sorting first
+    means ``b`` starts inside ``a``. To avoid comparing every pair of versions
+    of a key, each range is listed under the start-year buckets it covers and
+    joined to the bucket of the other row's start: an equi-join on (keys,
+    bucket) plus the exact test. Buckets are clamped to the years in which
+    some range starts (two numbers collected), so an open-ended range such as
+    one ending in 9999 lists only years that can hold a partner.
     """
     valid = rows.where(F.col(start).isNotNull() & F.col(end).isNotNull())
     ranked = valid.withColumn("_ord", F.struct(*order))
-    year_lo = F.least(F.col(start), F.col(end)) / 100
-    year_hi = F.greatest(F.col(start), F.col(end)) / 100
+    lo_expr = F.floor(F.least(F.col(start), F.col(end)) / 100)
+    bounds = valid.agg(F.min(lo_expr).alias("lo"), F.max(lo_expr).alias("hi")).first()
+    if bounds["lo"] is None:
+        first_year, last_year = 0, 0
+    else:
+        first_year, last_year = int(bounds["lo"]), int(bounds["hi"])
+    year_lo = F.greatest(lo_expr, F.lit(first_year))
+    year_hi = F.least(F.floor(F.greatest(F.col(start), F.col(end)) / 100), F.lit(last_year))
     a = ranked.select(
         *[F.col(k) for k in keys],
         F.col(start).alias("a_start"),
         F.col(end).alias("a_end"),
         F.col("_ord").alias("a_ord"),
-        F.explode(F.sequence(F.floor(year_lo), F.floor(year_hi))).alias("_year"),
+        F.explode(F.sequence(year_lo, F.greatest(year_lo, year_hi))).alias("_year"),
     )
     b = ranked.select(
         *[F.col(k).alias(f"b_{k}") for k in keys],
         F.col(start).alias("b_start"),
         F.col(end).alias("b_end"),
         F.col("_ord").alias("b_ord"),
-        F.floor(F.least(F.col(start), F.col(end)) / 100).alias("b_year"),
+        lo_expr.alias("b_year"),
     )
     cond = [a[k] == b[f"b_{k}"] for k in keys] + [
         a["_year"] == b["b_year"],
@@ -111,9 +119,8 @@ def overlapping_ranges(
         a["a_start"] <= b["b_end"],
         b["b_start"] <= a["a_end"],
     ]
+    # Each a row lists a year at most once and b has one bucket, so a pair meets once.
     joined = a.join(b, cond, "inner")
-    # A pair can meet in more than one year bucket only when b's start year is
-    # covered twice, which cannot happen: each a row lists each year once.
     return joined.select(
         *[F.col(k) for k in keys],
         F.col("a_start").alias(f"{start}_a"),

@@ -108,3 +108,25 @@ def test_market_membership_changes_skip_gaps(spark):
     )
     got = sorted(tuple(r) for r in samples.market_membership_changes(sm, periods.period_sequence(cal)).collect())
     assert got == [("W", "S1", 2, 1, ["M1"], ["M1", "M2"]), ("W", "S1", 3, 2, ["M1", "M2"], ["M2"])]
+
+
+def test_overlapping_ranges_match_brute_force(spark):
+    import itertools
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for code in range(6):
+        starts = rng.sample(range(2020, 2030), 5)
+        for s in starts:
+            start = s * 100 + rng.randint(1, 52)
+            end = start + rng.randint(0, 300) if rng.random() < 0.9 else 999999
+            rows.append((1, "G", f"C{code}", start, end, f"t{start}"))
+    suf = table(spark, "description_suffixes", rows)
+    got = sorted(tuple(r) for r in quality.overlapping_suffix_ranges(suf).collect())
+    expected = []
+    for (_, g, c, s1, e1, t1), (_, _, c2, s2, e2, t2) in itertools.combinations(sorted(rows, key=lambda r: (r[2], r[3], r[4])), 2):
+        if c == c2 and s1 <= e2 and s2 <= e1:
+            a, b = sorted([(s1, e1, t1), (s2, e2, t2)])
+            expected.append((1, g, c, a[0], a[1], b[0], b[1]))
+    assert got == sorted(expected)
