@@ -130,3 +130,15 @@ def test_overlapping_ranges_match_brute_force(spark):
             a, b = sorted([(s1, e1, t1), (s2, e2, t2)])
             expected.append((1, g, c, a[0], a[1], b[0], b[1]))
     assert got == sorted(expected)
+
+
+def test_delays_do_not_depend_on_session_time_zone(spark):
+    cal = table(spark, "calendar", [(202501, "W", "x", dt.date(2025, 1, 1), dt.date(2025, 1, 7))])
+    recs = obs_rows(spark, [dict(period_id=202501, received_at=dt.datetime(2025, 2, 5, 3, 0))])
+    before = quality.late_arrival_profile(recs, cal).collect()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = quality.late_arrival_profile(recs, cal).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
