@@ -13,7 +13,6 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pricepanel.functions.radix import DEFAULT_ALPHABET, node_tag, tag_node_key
 
@@ -94,8 +93,8 @@ def item_mode_mapping(spark: SparkSession, item_ids: Sequence[int] | DataFrame)
     else:
         if not item_ids:
             raise ValueError("the item list is empty")
-        schema = T.StructType([T.StructField("item_id", T.LongType(), True)])
-        items = spark.createDataFrame([(int(i),) for i in item_ids], schema)
+        literals = F.array(*[F.lit(int(i)).cast("long") for i in item_ids])
+        items = spark.range(1).select(F.explode(literals).alias("item_id"))
     return items.distinct().select(
         F.lit(-1).cast("long").alias("hierarchy_id"),
         F.lit("-1").alias("node_id"),
