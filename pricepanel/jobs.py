@@ -261,20 +261,8 @@ def market_membership_changes_job(spark: SparkSession, tables_dir: str) -> DataF
 def weight_fallbacks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly (period, shop) pairs expanded with the shop's fallback weight."""
     cat = _catalog(spark, tables_dir)
-    active = (
-        observations.known_records(cat.observations.where(F.col("grain") == "W"))
-        .select("period_id", "shop_id")
-        .distinct()
-        .join(cat.shops.select("shop_id", F.col("shop_weight").cast("double").alias("shop_weight")), "shop_id")
-    )
-    profile = _weekly_profile(cat).select("period_id", "shop_id", "sample_weight", F.lit(True).alias("_has"))
-    joined = active.join(profile, ["period_id", "shop_id"], "left")
-    reason = F.when(F.col("_has").isNull(), F.lit("no_profile")).when(
-        F.col("sample_weight").isNull(), F.lit("null_weight")
-    )
-    return joined.select("period_id", "shop_id", reason.alias("reason"), "shop_weight").where(
-        F.col("reason").isNotNull()
-    )
+    weekly = observations.known_records(cat.observations.where(F.col("grain") == "W"))
+    return estimates.weight_fallbacks(weekly, cat.shops, _weekly_profile(cat))
 
 
 # --- items -----------------------------------------------------------------------------------

@@ -48,6 +48,28 @@ def expanded_measures(measures: DataFrame, shops: DataFrame, profile: DataFrame,
     return expanded.select(*EXPANDED_COLUMNS, *extra_shop_columns)
 
 
+def weight_fallbacks(records: DataFrame, shops: DataFrame, profile: DataFrame) -> DataFrame:
+    """(period, shop) pairs of records whose expansion falls back to the shop's own weight.
+
+    ``no_profile``: the shop has no sample profile row in the period;
+    ``null_weight``: it has one, without a usable weight. Records are reduced
+    to distinct (period, shop) pairs before meeting the profile.
+    """
+    active = (
+        records.select("period_id", "shop_id")
+        .distinct()
+        .join(shops.select("shop_id", F.col("shop_weight").cast("double").alias("shop_weight")), "shop_id")
+    )
+    prof = profile.select("period_id", "shop_id", "sample_weight", F.lit(True).alias("_has_profile"))
+    joined = active.join(prof, ["period_id", "shop_id"], "left")
+    reason = F.when(F.col("_has_profile").isNull(), F.lit("no_profile")).when(
+        F.col("sample_weight").isNull(), F.lit("null_weight")
+    )
+    return joined.select("period_id", "shop_id", reason.alias("reason"), "shop_weight").where(
+        F.col("reason").isNotNull()
+    )
+
+
 def expanded_totals_by_channel(expanded_with_channel: DataFrame) -> DataFrame:
     """Per (period, channel): records, distinct shops and summed expanded measures."""
     return expanded_with_channel.groupBy("period_id", "channel").agg(
