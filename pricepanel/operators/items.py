@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel.functions.lists import ordered_join
 from pricepanel.functions.measures import decimal_text
 
 # Report column name and attribute id of the five item attributes it shows.
@@ -97,9 +98,8 @@ def registered_factors(products: DataFrame) -> DataFrame:
 def conversion_factors(products: DataFrame) -> DataFrame:
     """Per item: distinct internal factors in numeric order as text, e.g. ``'0.5, 2, 10'``."""
     factors = registered_factors(products)
-    ordered = F.array_sort(F.collect_list("conv_factor"))
     return factors.groupBy("item_id").agg(
-        F.array_join(F.transform(ordered, lambda x: decimal_text(x)), ", ").alias("factors")
+        ordered_join([F.col("conv_factor")], decimal_text(F.col("conv_factor"))).alias("factors")
     )
 
 

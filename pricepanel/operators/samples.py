@@ -10,19 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel.functions.lists import ordered_join
 from pricepanel.sources.catalog import grain_code
 
 
-def _ordered_text(sort_fields: list, text_field: str, sep: str = ", ") -> F.Column:
-    """Join the collected ``text_field`` after sorting the structs by their leading fields.
-
-    Groups here are one shop in one period, so the collected list is bounded by
-    the number of markets or samples a shop belongs to.
-    """
-    collected = F.array_sort(F.collect_list(F.struct(*sort_fields, F.col(text_field).alias("_text"))))
-    return F.array_join(F.transform(collected, lambda x: x["_text"]), sep)
-
-
 def market_entries(shop_markets: DataFrame, markets: DataFrame, grain: str | None = None) -> DataFrame:
     """Each membership row with each valid label version: ``'<market>: <label>'``.
 
@@ -60,7 +51,7 @@ def market_lists(shop_markets: DataFrame, markets: DataFrame, grain: str | None
     """Per (grain, period, shop): entries ordered by market then text, joined with ``', '``."""
     entries = market_entries(shop_markets, markets, grain)
     return entries.groupBy("grain", "period_id", "shop_id").agg(
-        _ordered_text([F.col("market_id"), F.col("entry")], "entry").alias("markets"),
+        ordered_join([F.col("market_id")], F.col("entry")).alias("markets"),
         F.count(F.lit(1)).alias("entries"),
     )
 
@@ -69,9 +60,8 @@ def sample_rollup(shop_samples: DataFrame, grain: str) -> DataFrame:
     """Per (period, shop): sample ids in numeric order as text and the largest weight, rounded."""
     g = grain_code(grain)
     s = shop_samples.where(F.col("grain") == F.lit(g))
-    ids = F.array_sort(F.collect_list(F.col("sample_id")))
     return s.groupBy("period_id", "shop_id").agg(
-        F.array_join(F.transform(ids, lambda x: x.cast("string")), ", ").alias("samples"),
+        ordered_join([F.col("sample_id")], F.col("sample_id").cast("string")).alias("samples"),
         F.round(F.max("sample_weight"), 2).cast("double").alias("sample_weight"),
     )
 
