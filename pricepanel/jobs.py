@@ -21,6 +21,7 @@ from pricepanel.operators import (
     observations,
     outliers,
     periods,
+    promises,
     quality,
     records,
     samples,
@@ -488,3 +489,8 @@ def price_report_by_items_monthly_job(spark: SparkSession, tables_dir: str) -> D
 def price_report_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per weekly period and channel of the standard tag report: rows, coverage and prices out of range."""
     return report.report_summary(_report_data(spark, tables_dir, WEEKLY_TAG_REQUEST))
+
+
+def table_promise_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every promise of the panel tables (filled columns, unique keys, no repeated rows) with its violations."""
+    return promises.promise_violations(_catalog(spark, tables_dir))
