@@ -57,6 +57,8 @@ class PanelCatalog:
     spark: SparkSession
     root: str
     overrides: dict[str, DataFrame] = field(default_factory=dict)
+    # Frames read by this catalog, so a job that uses a table twice lists its files once.
+    _read: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.parquet"
@@ -66,11 +68,17 @@ class PanelCatalog:
         expected = schemas.TABLES.get(name)
         if expected is not None:
             df = check_schema(df, expected, name)
-        return PanelCatalog(self.spark, self.root, {**self.overrides, name: df})
+        kept = {k: v for k, v in self._read.items() if k != name}
+        return PanelCatalog(self.spark, self.root, {**self.overrides, name: df}, kept)
 
     def table(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
+        if name not in self._read:
+            self._read[name] = self._load(name)
+        return self._read[name]
+
+    def _load(self, name: str) -> DataFrame:
         expected = schemas.TABLES[name]
         path = self.path(name)
         if path in _VERIFIED_PATHS:
