@@ -40,6 +40,15 @@ REPORT_COLUMNS = (
     "expanded_sales", "expanded_value",
 )
 
+ATTRIBUTE_SLOT = REPORT_COLUMNS.index("pnu")
+
+
+def report_columns(attribute_names) -> tuple[str, ...]:
+    """The report's columns with the request's attribute columns in place of the default five."""
+    tail = REPORT_COLUMNS[ATTRIBUTE_SLOT + 5 :]
+    return (*REPORT_COLUMNS[:ATTRIBUTE_SLOT], *attribute_names, *tail)
+
+
 PRICE_CHECK_COLUMNS = (
     "period_id", "shop_id", "item_id", "code_ref", "record_type", "store_group",
     "fact_price", "mean_price", "min_mean_price", "max_mean_price", "expanded_sales",
@@ -125,7 +134,7 @@ def build_report(catalog: PanelCatalog, request: ReportRequest) -> ReportOutputs
     rows = rows.join(tag_lists, "item_id", "inner")
     rows = estimates.with_expansion(rows).withColumn("comments", F.lit(""))
     doubles = {c: F.col(c).cast("double") for c in ("conv_factor", *MEASURE_COLUMNS)}
-    data = rows.withColumns(doubles).select(*REPORT_COLUMNS)
+    data = rows.withColumns(doubles).select(*report_columns(request.attributes.keys()))
     return ReportOutputs(tag_mapping=mapping.select(*tags.TAG_MAPPING_COLUMNS), data=data)
 
 

@@ -74,3 +74,12 @@ def test_report_summary_equals_pandas(spark, sf_dir):
         )
         assert abs(value - g.expanded_value.sum()) < 1e-6 * max(1.0, abs(value))
     assert len(got) == pdf.groupby(["period_id", "channel"]).ngroups
+
+
+def test_attribute_mapping_drives_filter_and_columns(spark, sf_dir):
+    cat = PanelCatalog(spark, sf_dir)
+    req = dataclasses.replace(WEEKLY_TAG_REQUEST, attributes={"brand": 1318, "other": 2107})
+    data = build_report(cat, req).data
+    assert data.columns[25:27] == ["brand", "other"] and len(data.columns) == 46
+    default = build_report(cat, WEEKLY_TAG_REQUEST).data
+    assert data.count() > 0 and default.count() > 0
