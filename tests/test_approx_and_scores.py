@@ -100,3 +100,27 @@ def test_shop_price_index_equals_pandas(spark, sf_dir):
             assert math.isclose(index, math.exp(g.lr.mean()), rel_tol=1e-9)
         else:
             assert index is None
+
+
+def test_planted_price_errors_in_stored_records_are_found(spark, sf_dir):
+    # made-up errors: one in about 200 stored records gets a price ten times too high
+    cat = jobs._catalog(spark, sf_dir)
+    priced = jobs.benchmarks.priced_records(jobs.observations.observation_measures(cat.observations), cat.shops)
+    priced = priced.where(F.col("fact_price") > 0).withColumn("_rid", F.monotonically_increasing_id())
+    planted = F.pmod(F.xxhash64("_rid"), F.lit(200)) == 0
+    tampered = priced.withColumn("_planted", planted).withColumn(
+        "fact_price", F.when(F.col("_planted"), F.col("fact_price") * 10).otherwise(F.col("fact_price"))
+    )
+    tampered = tampered.cache()
+    scores = jobs.outliers.price_outlier_scores(
+        tampered.drop("_planted"), cat.products, jobs.benchmarks.benchmark_ranges(cat.price_benchmarks)
+    )
+    truth = tampered.select("grain", "period_id", "shop_id", "item_id", "code_ref", "fact_price", "_planted")
+    joined = scores.join(truth, ["grain", "period_id", "shop_id", "item_id", "code_ref", "fact_price"]).distinct()
+    stats = joined.agg(
+        F.sum(F.col("_planted").cast("int")).alias("planted"),
+        F.sum((F.col("_planted") & F.col("flagged")).cast("int")).alias("found"),
+    ).first()
+    tampered.unpersist()
+    assert stats["planted"] > 50
+    assert stats["found"] >= 0.9 * stats["planted"]
