@@ -70,3 +70,20 @@ def test_scale_settings_size_partitions():
     assert small["spark.sql.shuffle.partitions"] == "16"
     with pytest.raises(ValueError):
         scale_settings(1, total_cores=0)
+
+
+def test_apply_settings_sets_session_conf(spark):
+    from pricepanel.session import apply_settings, scale_settings
+
+    settings = scale_settings(10 << 30, total_cores=4)
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        apply_settings(spark, settings)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
