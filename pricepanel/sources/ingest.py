@@ -64,7 +64,8 @@ def ingest_observations(
     The source must carry the declared 18 columns with their types, or the load
     is rejected before anything is written. Each output is replaced as a whole,
     so a rerun gives the same tables. Valid and quarantined rows together are
-    exactly the input rows.
+    exactly the input rows. The source is scanned once per output rather than
+    held in memory, since a load can be far larger than the cluster's memory.
     """
     source = check_schema(spark.read.parquet(source_path), OBSERVATIONS, "observations")
     classified = classify_records(source, calendar, shops)
