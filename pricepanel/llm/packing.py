@@ -29,28 +29,52 @@ TIERS = (2048, 1024, 512, 256)
 STEP_TOKENS = 65_536
 # Tokens packed together; what they leave over joins the next ones of the task.
 POOL_TOKENS = 4_000_000
-_CACHED_WORDS = 1_500_000
+_CACHED_WORDS = 800_000
 _ID_BYTES = 4
 
 
 class WordEncoder:
     """Token ids of whole texts, with each distinct word encoded once.
 
-    For tokenizers that drop white space, so that a text's ids are those of its
-    words in order. Ids are kept as little-endian 32-bit values.
+    For tokenizers that drop white space and lower-case words, so that a text's
+    ids are those of its lower-cased words in order. Ids are kept as
+    little-endian 32-bit values.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        if suffix:
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def _encode(self, words: list[bytes]) -> None:
         texts = [w.decode() for w in words]
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        if len(words) > 1 and self.ends_word.any():
+            plain = [t for t in texts if t.isalpha()]  # letters alone are one word to the tokenizer, too
+            self._encode_joined(plain)
+            texts = [t for t in texts if not t.isalpha()]
+        for text, found in zip(texts, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            self.known[text.encode()] = np.array(found.ids, dtype="<u4").tobytes()
+
+    def _encode_joined(self, words: list[str]) -> None:
+        """Encode words in one text and part their ids where a word ends."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * _ID_BYTES
+        if len(ends) != len(words):
+            for word in words:
+                self._encode([word.encode()])
+            return
+        data = ids.tobytes()
+        for word, a, b in zip(words, [0, *ends[:-1].tolist()], ends.tolist()):
+            self.known[word.encode()] = data[a:b]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(t or "").encode().split() for t in texts]
+        raw = [(t or "").encode() for t in texts]
+        # Special tokens such as <|endoftext|> are told from words by their case.
+        split = [(t if b"<|" in t else t.lower()).split() for t in raw]
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
         new = {w for words in split for w in words if w not in self.known}

@@ -116,6 +116,8 @@ def _parse(data: bytes, at: int) -> tuple[Record, int] | None:
     if not data.startswith(VERSION, at) or head_end < 0:
         return None
     lines = data[at:head_end].decode("utf-8", "replace").split("\r\n")[1:]
+    if not all(":" in line or line[:1] in " \t" for line in lines):  # cut off, and another record follows
+        return None
     headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     size = headers.get("content-length", "")
     if not size.isdecimal():
