@@ -12,6 +12,8 @@ inside whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,12 +24,11 @@ DEFAULT_ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 TAG_PREFIXES = {"L": "1", "P": "2"}
 
 NODE_NUMBER_WIDTH = 20
-# 36**24 still fits decimal(38,0); longer payloads would overflow the fold.
-MAX_DECODE_CHARS = 24
-# Repeated division keeps 32 integer digits in decimal(38,6).
-MAX_ENCODE_DIGITS = 32
-
 _BIG = "decimal(38,0)"
+_BIG_DIGITS = 38
+# A number is divided in two halves, each small enough for exact decimal division.
+_HALF = "decimal(22,0)"
+_LOW_DIGITS = 18
 
 
 def _check_alphabet(alphabet: str, *bases: int) -> None:
@@ -42,36 +43,44 @@ def decode_number(payload: Column, alphabet: str = DEFAULT_ALPHABET, base: int =
     """Value of ``payload`` read in ``base`` over ``alphabet`` as ``decimal(38,0)``.
 
     Matching is case-sensitive. A character outside the first ``base`` digits
-    counts as 0 but keeps its position. Payloads too long for exact decimals
-    give NULL.
+    counts as 0 but keeps its position. A value that does not fit the result
+    type gives NULL; characters worth 0 in front don't matter.
     """
     _check_alphabet(alphabet, base)
+    worth = "".join(f"\\x{{{ord(c):x}}}" for c in alphabet[1:base])
+    payload = F.regexp_replace(payload, f"^[^{worth}]+", "")
+    longest = int(_BIG_DIGITS * math.log(10) / math.log(base))
     digits = F.split(F.lit(alphabet[:base]), "")
     folded = F.aggregate(
         F.split(payload, ""),
         F.lit(0).cast(_BIG),
         lambda acc, ch: (acc * F.lit(base) + F.greatest(F.array_position(digits, ch) - 1, F.lit(0))).cast(_BIG),
     )
-    return F.when(F.length(payload) <= MAX_DECODE_CHARS, folded)
+    return F.when(F.length(payload) <= longest, folded)
 
 
 def encode_number(number: Column, alphabet: str = DEFAULT_ALPHABET, base: int = 36) -> Column:
-    """Digits of a non-negative integral ``number`` in ``base``; ``''`` for zero, NULL when too large."""
+    """Digits of a non-negative integral ``number`` in ``base``; ``''`` for zero."""
     _check_alphabet(alphabet, base)
     n = number.cast(_BIG)
-    steps = F.sequence(F.lit(1), F.lit(MAX_ENCODE_DIGITS))
-    start = F.struct(n.alias("rest"), F.lit("").alias("text"))
+    digits = F.lpad(n.cast("string"), _BIG_DIGITS, "0")
+    high = F.substring(digits, 1, _BIG_DIGITS - _LOW_DIGITS).cast(_HALF)
+    low = F.substring(digits, _BIG_DIGITS - _LOW_DIGITS + 1, _LOW_DIGITS).cast(_HALF)
+    steps = F.sequence(F.lit(1), F.lit(int(_BIG_DIGITS * math.log(10) / math.log(base)) + 1))
+    start = F.struct(high.alias("high"), low.alias("low"), F.lit("").alias("text"))
+
+    def whole(value: Column) -> Column:
+        return ((value - value % base) / base).cast(_HALF)
 
     def step(acc: Column, _: Column) -> Column:
-        rest = acc["rest"]
-        digit = F.substring(F.lit(alphabet), (rest % F.lit(base)).cast("int") + 1, 1)
+        carried = ((acc["high"] % base) * F.lit(10**_LOW_DIGITS).cast("decimal(19,0)") + acc["low"]).cast(_HALF)
+        digit = F.substring(F.lit(alphabet), (carried % base).cast("int") + 1, 1)
         return F.when(
-            rest > 0,
-            F.struct(F.floor(rest / F.lit(base)).cast(_BIG).alias("rest"), F.concat(digit, acc["text"]).alias("text")),
+            (acc["high"] > 0) | (acc["low"] > 0),
+            F.struct(whole(acc["high"]).alias("high"), whole(carried).alias("low"), F.concat(digit, acc["text"]).alias("text")),
         ).otherwise(acc)
 
-    text = F.aggregate(steps, start, step)["text"]
-    return F.when(n.isNotNull() & (F.length(n.cast("string")) <= MAX_ENCODE_DIGITS) & (n >= 0), text)
+    return F.when(n >= 0, F.aggregate(steps, start, step)["text"])
 
 
 def convert_radix(

@@ -477,7 +477,11 @@ def shop_price_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_report_current_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weekly tag report over the current records: re-sent copies removed, corrections applied."""
     cat = _catalog(spark, tables_dir)
-    current = records.apply_record_corrections(records.dedupe_resent_records(cat.observations))
+    req = WEEKLY_TAG_REQUEST
+    wanted = periods.period_ids(periods.last_periods(cat.calendar, req.grain, req.period_to, req.periods_back))
+    # Grain and period identify a record, so other periods can't hold copies or corrections of these.
+    recent = cat.observations.where((F.col("grain") == req.grain_code) & F.col("period_id").isin(wanted or [-1]))
+    current = records.apply_record_corrections(records.dedupe_resent_records(recent))
     return report.build_report(cat.with_table("observations", current), WEEKLY_TAG_REQUEST).data
 
 

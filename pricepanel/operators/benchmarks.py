@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pricepanel.functions.measures import store_group
 
 ITEM_KEY_TYPE = "_NAN_"
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 
 
 def item_benchmarks(price_benchmarks: DataFrame) -> DataFrame:

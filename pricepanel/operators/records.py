@@ -26,34 +26,23 @@ def dedupe_resent_records(observations: DataFrame) -> DataFrame:
     return observations.select(*OBSERVATION_COLUMNS).dropDuplicates()
 
 
-def _identity_hash() -> F.Column:
-    return F.xxhash64(*[F.col(c) for c in IDENTITY_COLUMNS])
-
-
-def correction_state(records: DataFrame) -> DataFrame:
-    """Per record identity: whether any version is flagged and the latest arrival.
-
-    A grouped aggregate (partial, map-side) rather than a window, so one
-    identity with very many versions cannot pin its rows to a single task.
-    """
-    return records.groupBy(*IDENTITY_COLUMNS).agg(
-        F.max(F.col("modified_flag") == 1).alias("_corrected"),
-        F.max("received_at").alias("_latest"),
-    )
+def _same_record(left: DataFrame, right: DataFrame) -> list[F.Column]:
+    return [left[c].eqNullSafe(right[f"_s_{c}"]) for c in IDENTITY_COLUMNS]
 
 
 def apply_record_corrections(records: DataFrame) -> DataFrame:
     """Current state: for a corrected identity keep only its latest version(s); others untouched.
 
     Identities compare NULL-safe on every column except slot2, modified_flag and
-    received_at. Rows tied at the latest arrival are all kept.
+    received_at. Rows tied at the latest arrival are all kept. Only versions of
+    corrected identities, a small part of all records, are aggregated.
     """
-    state = correction_state(records)
-    s = state.select(*[F.col(c).alias(f"_s_{c}") for c in IDENTITY_COLUMNS], "_corrected", "_latest")
-    cond = [records[c].eqNullSafe(s[f"_s_{c}"]) for c in IDENTITY_COLUMNS]
-    joined = records.join(s, cond, "inner")
-    keep = ~F.coalesce(F.col("_corrected"), F.lit(False)) | (F.col("received_at") == F.col("_latest"))
-    return joined.where(keep).select(*OBSERVATION_COLUMNS)
+    identity = [F.col(c).alias(f"_s_{c}") for c in IDENTITY_COLUMNS]
+    corrected = records.where(F.col("modified_flag") == 1).select(*identity).distinct()
+    versions = records.join(corrected, _same_record(records, corrected), "left_semi")
+    latest = versions.select(*identity, "received_at").groupBy(*[f"_s_{c}" for c in IDENTITY_COLUMNS]).agg(F.max("received_at").alias("_latest"))
+    joined = records.join(latest, _same_record(records, latest), "left")
+    return joined.where(F.col("_latest").isNull() | (F.col("received_at") == F.col("_latest"))).select(*OBSERVATION_COLUMNS)
 
 
 def corrected_partitions(records: DataFrame) -> DataFrame:

@@ -1,22 +1,21 @@
-"""Incremental report refresh: recompute only periods that received records.
-
-A report folder holds the two outputs plus ``state/``, the arrival
-high-water mark of the records the last run read. A refresh finds the
-requested periods with records that arrived after that mark (new records and
-corrections both arrive later), plus requested periods the folder does not
-hold yet, rebuilds the report for just those periods and swaps their
-partitions in with a dynamic partition overwrite. Other partitions are not
-touched, so a refresh costs in proportion to what changed.
+"""Incremental report refresh: recompute only periods whose records changed.
+
+Each grain has its own folder with the two outputs and ``state/``: the request
+the report was built for and, for each period, the number of its records and a
+sum of their hashes. A refresh compares these with the records as they are
+now, so it notices records that came late, were corrected or went away,
+whatever arrival time they carry. Changed periods are built anew, unchanged
+ones are carried over, and periods that the request no longer covers leave the
+report. Another request builds everything.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pricepanel.operators import periods
 from pricepanel.plans import report
@@ -24,12 +23,7 @@ from pricepanel.plans.request import ReportRequest
 from pricepanel.sources import sinks
 from pricepanel.sources.catalog import PanelCatalog
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("grain", T.StringType(), False),
-        T.StructField("received_through", T.TimestampType(), True),
-    ]
-)
+STATE_SCHEMA = "request string, period_id int, records bigint, digest decimal(38,0)"
 
 
 @dataclass
@@ -38,72 +32,51 @@ class RefreshResult:
     refreshed_periods: list[int]
 
 
-def _paths(folder: str) -> tuple[str, str, str]:
-    return f"{folder}/data", f"{folder}/tag_mapping", f"{folder}/state"
-
-
-def _missing_path(exc: AnalysisException) -> bool:
-    return exc.getCondition() == "PATH_NOT_FOUND"
-
-
-def _read_state(spark: SparkSession, state_path: str, grain: str):
-    """The stored arrival mark of ``grain``; a first run has no state folder yet."""
+def _read_state(spark: SparkSession, state_path: str) -> dict[tuple[str, int], tuple]:
+    """``(records, digest)`` per request and period of the last run; empty before the first one."""
     try:
-        rows = spark.read.schema(STATE_SCHEMA).parquet(state_path).where(F.col("grain") == grain).collect()
+        rows = spark.read.schema(STATE_SCHEMA).parquet(state_path).collect()
     except AnalysisException as exc:
-        if _missing_path(exc):
-            return None, False
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return {}
         raise
-    return (rows[0]["received_through"] if rows else None), bool(rows)
+    return {(r["request"], r["period_id"]): (r["records"], r["digest"]) for r in rows}
 
 
-def _written_periods(spark: SparkSession, data_path: str) -> set[int]:
-    try:
-        df = spark.read.parquet(data_path).select("period_id").distinct()
-    except AnalysisException as exc:
-        if _missing_path(exc):
-            return set()
-        raise
-    # One row per written partition, bounded by the calendar.
-    return {int(r["period_id"]) for r in df.collect()}
+def _request_text(request: ReportRequest) -> str:
+    """The request without its period window."""
+    window = {"period_to", "periods_back"}
+    return repr([(f.name, getattr(request, f.name)) for f in fields(request) if f.name not in window])
 
 
 def refresh_report(catalog: PanelCatalog, request: ReportRequest, folder: str) -> RefreshResult:
     """Bring the report in ``folder`` up to date with the records in ``catalog``.
 
-    Without earlier state every requested period is built. The tag mapping
-    is rewritten on each run since it does not depend on records.
+    The state is written last, so a run that breaks off is simply repeated. The
+    tag mapping is rewritten on each run since it does not depend on records.
     """
-    spark = catalog.spark
-    data_path, mapping_path, state_path = _paths(folder)
-    grain = request.grain_code
-    selected = periods.period_ids(
-        periods.last_periods(catalog.calendar, grain, request.period_to, request.periods_back)
-    )
-    mark, has_state = _read_state(spark, state_path, grain)
+    spark, grain = catalog.spark, request.grain_code
+    data_path, mapping_path, state_path = (f"{folder}/{grain}/{part}" for part in ("data", "tag_mapping", "state"))
+    selected = periods.period_ids(periods.last_periods(catalog.calendar, grain, request.period_to, request.periods_back))
     obs = catalog.observations.where((F.col("grain") == grain) & F.col("period_id").isin(selected or [-1]))
-    if has_state and mark is not None:
-        arrived = obs.where(F.col("received_at") > F.lit(mark))
-    else:
-        arrived = obs
-    # Periods with fresh arrivals; at most periods_back ids.
-    changed = {int(r["period_id"]) for r in arrived.select("period_id").distinct().collect()}
-    missing = set(selected) - _written_periods(spark, data_path) if has_state else set(selected)
-    todo = sorted(changed | missing)
-
-    new_mark = obs.agg(F.max("received_at").alias("m")).first()["m"]
+    digest = F.sum(F.xxhash64(*obs.columns).cast("decimal(38,0)")).cast("decimal(38,0)")
+    # One row per requested period.
+    counted = {r["period_id"]: (r["records"], r["digest"]) for r in obs.groupBy("period_id").agg(F.count(F.lit(1)).alias("records"), digest.alias("digest")).collect()}
+    text = _request_text(request)
+    now = {(text, p): counted.get(p, (0, None)) for p in selected}
+    before = _read_state(spark, state_path)
+    todo = sorted(p for (t, p), mark in now.items() if before.get((t, p)) != mark)
+    kept = [p for p in selected if p not in todo]
+
     outputs = report.build_report(catalog, request)
     sinks.write_table(outputs.tag_mapping, mapping_path)
-    if todo:
-        part = outputs.data.where(F.col("period_id").isin(todo))
-        if has_state:
-            sinks.replace_partitions(part, data_path, ("period_id",))
-        else:
-            sinks.write_table(part, data_path, ("period_id",))
-    if new_mark is not None or not has_state:
-        latest = mark if new_mark is None else (new_mark if mark is None else max(mark, new_mark))
-        state = spark.createDataFrame([(grain, latest)], STATE_SCHEMA)
-        sinks.write_table(state.coalesce(1), state_path)
+    if todo or before.keys() != now.keys():
+        data = outputs.data.where(F.col("period_id").isin(todo or [-1]))
+        if kept:
+            data = data.unionByName(spark.read.parquet(data_path).where(F.col("period_id").isin(kept)).select(*data.columns))
+        sinks.write_table(data, data_path, ("period_id",))
+    state = spark.createDataFrame([(t, p, *mark) for (t, p), mark in now.items()], STATE_SCHEMA)
+    sinks.write_table(state.coalesce(1), state_path)
     return RefreshResult(data_path, todo)
 
 

@@ -19,27 +19,6 @@ from pricepanel.sources import schemas
 
 GRAINS = {"W": "W", "M": "M", "weekly": "W", "monthly": "M"}
 
-# Paths whose stored schema has been checked in this process; later reads use
-# the declared schema directly and skip reading the file footers again.
-_VERIFIED_PATHS: set[str] = set()
-
-# Single-file tables already resolved in this application, with the file's
-# modification time: resolving a path lists and checks it, which costs tens
-# of milliseconds per read, so an unchanged file is served from here.
-_RESOLVED_FILES: dict[tuple[str, int, str], tuple[int, DataFrame]] = {}
-
-
-def _file_mtime(spark: SparkSession, path: str) -> int | None:
-    """Modification time of ``path`` when it is a plain file, else None."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    status = fs.getFileStatus(p)
-    return None if status.isDirectory() else int(status.getModificationTime())
-
-
 class SchemaMismatch(ValueError):
     """A stored table does not carry the columns and types it is declared with."""
 
@@ -95,28 +74,9 @@ class PanelCatalog:
         return self._read[name]
 
     def _load(self, name: str) -> DataFrame:
-        expected = schemas.TABLES[name]
-        path = self.path(name)
-        mtime = _file_mtime(self.spark, path)
-        # Keyed by session as well: a frame belongs to the session that read it
-        # (the cached frame keeps that session alive, so its id stays unique).
-        key = (self.spark.sparkContext.applicationId, id(self.spark), path)
-        cached = _RESOLVED_FILES.get(key)
-        if mtime is not None and cached is not None and cached[0] == mtime:
-            return cached[1]
-        df = self._read_checked(name, expected, path)
-        if mtime is not None:
-            _RESOLVED_FILES[key] = (mtime, df)
-        return df
-
-    def _read_checked(self, name: str, expected: T.StructType, path: str) -> DataFrame:
-        if path in _VERIFIED_PATHS:
-            return self.spark.read.schema(expected).parquet(path)
-        # Read with the file's own schema and compare: a declared read would
+        # Read with the table's own schema and compare: a declared read would
         # silently null out a column whose stored type differs.
-        checked = check_schema(self.spark.read.parquet(path), expected, name)
-        _VERIFIED_PATHS.add(path)
-        return checked
+        return check_schema(self.spark.read.parquet(self.path(name)), schemas.TABLES[name], name)
 
     def grain_table(self, name: str, grain: str) -> DataFrame:
         """The weekly or monthly rows of a table that holds both grains."""

@@ -92,10 +92,9 @@ def partition_filter(partitions: list[tuple[str, int]]) -> F.Column:
 def merge_corrections(spark: SparkSession, records_path: str) -> list[tuple[str, int]]:
     """Apply corrections in place, rewriting only the partitions that hold a corrected record.
 
-    The corrected rows of those partitions replace them through a dynamic
-    partition overwrite. Spark writes the new files to a staging folder and
-    swaps the partitions only when the whole job has succeeded, after every
-    input file was read, so a failed or retried run leaves the table intact.
+    The corrected partitions are written in full before they take the place of
+    the old ones, which are moved aside and not deleted (see
+    :func:`pricepanel.sources.sinks.replace_partitions`).
     Returns the rewritten (grain, period_id) partitions; running it again
     rewrites them to the same content.
     """

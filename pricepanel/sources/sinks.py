@@ -3,10 +3,15 @@
 A table this library writes carries a marker file. Replacing output is only
 allowed where the target folder is absent or carries the marker, so a
 mistaken output path can never wipe data that some other process wrote.
+
+New output is written and marked beside the old one and then takes its place,
+so a write that fails leaves the old output as it was. Output of an earlier run
+is not deleted: it stays beside the new one as ``<path>.replaced-<id>``.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 MARKER = "_PRICEPANEL_TABLE"
 
 
+# Output folders that this process wrote, and so may delete once they are replaced.
+_written_here: set[str] = set()
+
+
 class RefusedOverwrite(RuntimeError):
     """The output folder exists and was not written by this library."""
 
@@ -35,40 +44,88 @@ def _mark(spark: SparkSession, path: str) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(p, MARKER), True).close()
 
 
+def _save(df: DataFrame, folder: str, partition_by: Sequence[str], fmt: str) -> None:
+    """Write ``df`` to a new folder; nothing of it stays if that fails."""
+    spark = df.sparkSession
+    writer = df.write.format(fmt)
+    if partition_by:
+        writer = df.hint("rebalance", *partition_by).write.format(fmt).partitionBy(*partition_by)
+    if fmt == "csv":
+        writer = writer.option("header", "true")
+    try:
+        writer.save(folder)
+        _mark(spark, folder)
+    except Exception:
+        fs, p, _ = _fs(spark, folder)
+        fs.delete(p, True)
+        raise
+
+
+def _swap(spark: SparkSession, new: str, path: str) -> None:
+    """Put the folder ``new`` in the place of ``path``."""
+    fs, target, jvm = _fs(spark, path)
+    old = f"{path}.replaced-{uuid.uuid4().hex[:12]}"
+    if fs.exists(target) and not fs.rename(target, jvm.org.apache.hadoop.fs.Path(old)):
+        raise OSError(f"can't move {path}")
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(new), target):
+        fs.rename(jvm.org.apache.hadoop.fs.Path(old), target)
+        raise OSError(f"can't move {new} to {path}")
+    if path in _written_here:
+        fs.delete(jvm.org.apache.hadoop.fs.Path(old), True)
+    _written_here.add(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> str:
     """Write ``df`` to ``path``, replacing an earlier table written there; returns ``path``.
 
-    A ``rebalance`` hint clusters rows by the partition columns, so each task
-    writes few files per partition, while adaptive execution splits a partition
-    that is far larger than the others into advisory-sized pieces.
+    ``df`` may read that earlier table. A ``rebalance`` hint clusters rows by
+    the partition columns, so each task writes few files per partition, while
+    adaptive execution splits a partition that is far larger than the others
+    into advisory-sized pieces.
     """
-    spark = df.sparkSession
+    spark, path = df.sparkSession, path.rstrip("/")
     _check_replaceable(spark, path)
-    out = df
-    if partition_by:
-        out = out.hint("rebalance", *partition_by)
-    writer = out.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if fmt == "csv":
-        writer = writer.option("header", "true")
-    writer.save(path)
-    _mark(spark, path)
+    new = f"{path}.new-{uuid.uuid4().hex[:12]}"
+    _save(df, new, partition_by, fmt)
+    _swap(spark, new, path)
     return path
 
 
+def _partitions(fs, folder, depth: int) -> list:
+    """The partition folders ``depth`` levels below ``folder``."""
+    if not depth:
+        return [folder]
+    below = [s.getPath() for s in fs.listStatus(folder) if s.isDirectory() and "=" in s.getPath().getName()]
+    return [leaf for b in below for leaf in _partitions(fs, b, depth - 1)]
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
-    """Overwrite only the partitions present in ``df``; other partitions stay as they are."""
-    spark = df.sparkSession
+    """Replace only the partitions present in ``df``; other partitions stay as they are.
+
+    Each new partition is written in full before any old one moves, and old ones
+    are only moved aside, to ``<path>.replaced-<id>``. A run that is lost in
+    between can be started again from the moved partitions.
+    """
+    spark, path = df.sparkSession, path.rstrip("/")
     _check_replaceable(spark, path)
-    (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    stamp = uuid.uuid4().hex[:12]
+    new, old = f"{path}.new-{stamp}", f"{path}.replaced-{stamp}"
+    _save(df, new, partition_by, "parquet")
+    fs, root, jvm = _fs(spark, new)
+    for leaf in _partitions(fs, root, len(partition_by)):
+        name = "/".join(str(leaf).rsplit("/", len(partition_by))[1:])
+        target, aside = (jvm.org.apache.hadoop.fs.Path(f"{top}/{name}") for top in (path, old))
+        if fs.exists(target):
+            fs.mkdirs(aside.getParent())
+            fs.rename(target, aside)
+        fs.mkdirs(target.getParent())
+        if not fs.rename(leaf, target):
+            fs.rename(aside, target)
+            raise OSError(f"can't move {leaf} to {target}")
     _mark(spark, path)
+    fs.delete(root, True)
+    if path in _written_here:
+        fs.delete(jvm.org.apache.hadoop.fs.Path(old), True)
     return path
 
 
