@@ -8,6 +8,8 @@ decide on broadcasts and skew splits from facts.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +18,17 @@ from pricepanel.session import run_folder
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Removes the shuffle files of each query that runs inside as soon as it ends."""
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP, before)
+
+
 class Scratch:
     """Tables of one run under a new folder in ``spark.checkpoint.dir``."""
 
@@ -32,12 +45,8 @@ class Scratch:
         holds one step's shuffles at a time.
         """
         path = f"{self.folder}/{next(self._number)}-{name}"
-        before = self.spark.conf.get(CLEANUP)
-        self.spark.conf.set(CLEANUP, "true")
-        try:
+        with shuffles_removed(self.spark):
             df.write.parquet(path)
-        finally:
-            self.spark.conf.set(CLEANUP, before)
         table = self.spark.read.schema(df.schema).parquet(path)
         self._paths[id(table)] = path
         table._scratch = self  # keeps ids unique while the table is in use

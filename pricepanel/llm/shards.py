@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricepanel.llm.scratch import Scratch, shuffles_removed
+
 BUCKET_BYTES = 16 << 20
 
 
@@ -72,8 +74,11 @@ def write_shards(
     scattered = rows.withColumn("bucket", shard_of(F.col(id_col), shards, seed).cast("long") * per_shard + spread)
     ordered = scattered.repartition("bucket").sortWithinPartitions("bucket", id_col, F.xxhash64(text_col))
     written = ordered.mapInArrow(_shuffle_buckets(seed), scattered.withColumn("place", F.lit(0).cast("long")).schema)
-    written.write.parquet(path)
+    with shuffles_removed(docs.sparkSession):
+        written.write.parquet(path)
     stored = docs.sparkSession.read.schema(written.schema).parquet(path).withColumn("shard", F.floor(F.col("bucket") / per_shard).cast("int"))
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stored.groupBy("shard", "bucket").count().select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
+    # Stored, so that its size is known and a short list reaches the rows without moving them again.
+    offsets = Scratch(docs.sparkSession, "shard-offsets").save(offsets, "offsets")
     return stored.join(offsets, "bucket").withColumn("slot", F.col("place") + F.col("offset")).drop("place", "offset")
