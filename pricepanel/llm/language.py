@@ -111,13 +111,16 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sparse_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [ngram_counts(t.as_py()) for t in batch.column("text")]
-        some = [(r, np.flatnonzero(c).astype(np.int16)) for r, c in enumerate(rows) if c is not None]
+        rows, buckets, values = [], [], []
+        for row, text in enumerate(batch.column("text")):
+            if (counts := ngram_counts(text.as_py())) is not None:
+                at = np.flatnonzero(counts).astype(np.int16)
+                rows.append(row)
+                buckets.append(at.tobytes())
+                values.append(counts[at].astype("<f4").tobytes())
+        some = pa.array(rows, pa.int64())
         yield pa.record_batch(
-            [batch.column("id").take(pa.array([r for r, _ in some], pa.int64())).cast(pa.string()),
-             batch.column("lang").take(pa.array([r for r, _ in some], pa.int64())),
-             pa.array([at.tobytes() for _, at in some], pa.binary()),
-             pa.array([rows[r][at].astype("<f4").tobytes() for r, at in some], pa.binary())],
+            [batch.column("id").take(some).cast(pa.string()), batch.column("lang").take(some), pa.array(buckets, pa.binary()), pa.array(values, pa.binary())],
             ["id", "lang", "buckets", "counts"],
         )
 

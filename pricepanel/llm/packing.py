@@ -29,7 +29,7 @@ TIERS = (2048, 1024, 512, 256)
 STEP_TOKENS = 65_536
 # Tokens packed together; what they leave over joins the next ones of the task.
 POOL_TOKENS = 4_000_000
-_CACHED_WORDS = 800_000
+_CACHED_WORDS = 200_000
 _ID_BYTES = 4
 
 
