@@ -413,6 +413,7 @@ def price_report_by_items_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _written_price_checks(spark: SparkSession, tables_dir: str, request: ReportRequest, name: str) -> DataFrame:
     outputs = report.build_report(_catalog(spark, tables_dir), request)
+    outputs.data = report.price_check_rows(outputs.data)
     written = report.write_report(outputs, run_folder(spark, name))
     return report.price_check_rows(sinks.read_table(spark, written.data_path))
 

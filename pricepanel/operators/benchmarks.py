@@ -20,18 +20,24 @@ def item_benchmarks(price_benchmarks: DataFrame) -> DataFrame:
     return price_benchmarks.where(F.col("key_type") == F.lit(ITEM_KEY_TYPE))
 
 
-def benchmark_ranges(price_benchmarks: DataFrame) -> DataFrame:
+def benchmark_ranges(price_benchmarks: DataFrame, items: DataFrame | None = None) -> DataFrame:
     """Rounded mean price per (item key, store group) with the key's lowest and highest.
 
+    With ``items`` (column ``item_id``), only their benchmarks are ranged; all
+    rows of a key belong to one item, so its range stays the same.
+
     The window partitions by key text; a key spans at most the number of
     store groups, so no partition grows with the data.
     """
     rows = item_benchmarks(price_benchmarks).where(F.col("item_key").rlike(DIGITS))
+    rows = rows.withColumn("item_id", F.col("item_key").try_cast("decimal(38,0)").try_cast("bigint"))
+    if items is not None:
+        rows = rows.join(items, "item_id", "left_semi")
     rounded = F.round(F.col("mean_price"), 2)
     w = Window.partitionBy("item_key")
     return rows.select(
         "item_key",
-        F.col("item_key").try_cast("decimal(38,0)").try_cast("bigint").alias("item_id"),
+        "item_id",
         "store_group",
         rounded.cast("double").alias("mean_price"),
         F.min(rounded).over(w).cast("double").alias("min_mean_price"),

@@ -85,26 +85,21 @@ def overlapping_ranges(
     means ``b`` starts inside ``a``. To avoid comparing every pair of versions
     of a key, each range is listed under the start-year buckets it covers and
     joined to the bucket of the other row's start: an equi-join on (keys,
-    bucket) plus the exact test. Buckets are clamped to the years in which
-    some range starts (two numbers collected), so an open-ended range such as
-    one ending in 9999 lists only years that can hold a partner.
+    bucket) plus the exact test. Only years in which some range starts are
+    buckets (one number collected for each), so neither an open-ended range
+    nor a stray start in year 9999 lists years without a partner.
     """
     valid = rows.where(F.col(start).isNotNull() & F.col(end).isNotNull())
     ranked = valid.withColumn("_ord", F.struct(*order))
     lo_expr = F.floor(F.least(F.col(start), F.col(end)) / 100)
-    bounds = valid.agg(F.min(lo_expr).alias("lo"), F.max(lo_expr).alias("hi")).first()
-    if bounds["lo"] is None:
-        first_year, last_year = 0, 0
-    else:
-        first_year, last_year = int(bounds["lo"]), int(bounds["hi"])
-    year_lo = F.greatest(lo_expr, F.lit(first_year))
-    year_hi = F.least(F.floor(F.greatest(F.col(start), F.col(end)) / 100), F.lit(last_year))
+    years = F.array(*[F.lit(r["year"]) for r in valid.select(lo_expr.alias("year")).distinct().collect()]).cast("array<bigint>")
+    year_hi = F.floor(F.greatest(F.col(start), F.col(end)) / 100)
     a = ranked.select(
         *[F.col(k) for k in keys],
         F.col(start).alias("a_start"),
         F.col(end).alias("a_end"),
         F.col("_ord").alias("a_ord"),
-        F.explode(F.sequence(year_lo, F.greatest(year_lo, year_hi))).alias("_year"),
+        F.explode(F.filter(years, lambda y: y.between(lo_expr, year_hi))).alias("_year"),
     )
     b = ranked.select(
         *[F.col(k).alias(f"b_{k}") for k in keys],

@@ -93,8 +93,9 @@ def item_mode_mapping(spark: SparkSession, item_ids: Sequence[int] | DataFrame)
     else:
         if not item_ids:
             raise ValueError("the item list is empty")
-        literals = F.array(*[F.lit(int(i)).cast("long") for i in item_ids])
-        items = spark.range(1).select(F.explode(literals).alias("item_id"))
+        # One text literal: planning takes the same time for one item or a hundred thousand.
+        listed = F.split(F.lit(",".join(str(int(i)) for i in item_ids)), ",").cast("array<bigint>")
+        items = spark.range(1).select(F.explode(listed).alias("item_id"))
     return items.distinct().select(
         F.lit(-1).cast("long").alias("hierarchy_id"),
         F.lit("-1").alias("node_id"),

@@ -46,7 +46,14 @@ def _read_state(spark: SparkSession, state_path: str) -> dict[tuple[str, int], t
 def _request_text(request: ReportRequest) -> str:
     """The request without its period window."""
     window = {"period_to", "periods_back"}
-    return repr([(f.name, getattr(request, f.name)) for f in fields(request) if f.name not in window])
+
+    def content(value):
+        if not isinstance(value, DataFrame):
+            return value
+        items = value.select(F.col("item_id").cast("long")).distinct()
+        return tuple(items.agg(F.count("item_id"), F.sum(F.xxhash64("item_id").cast("decimal(38,0)"))).first())
+
+    return repr([(f.name, content(getattr(request, f.name))) for f in fields(request) if f.name not in window])
 
 
 def refresh_report(catalog: PanelCatalog, request: ReportRequest, folder: str) -> RefreshResult:

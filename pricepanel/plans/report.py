@@ -69,7 +69,7 @@ def request_mapping(catalog: PanelCatalog, request: ReportRequest) -> DataFrame:
         requested = tags.tag_table(catalog.spark, list(request.tags))
         keyed, keys = tags.keyed_request(catalog.spark, requested, request.alphabet)
         return tags.tag_mapping(catalog.hierarchy, keyed, request.hierarchy_ids, request.alphabet, node_keys=keys)
-    return tags.item_mode_mapping(catalog.spark, list(request.item_ids))
+    return tags.item_mode_mapping(catalog.spark, request.item_ids)
 
 
 def _semi(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
@@ -116,22 +116,22 @@ def build_report(catalog: PanelCatalog, request: ReportRequest) -> ReportOutputs
         products, _semi(catalog.item_attributes, selected, "item_id"), request.attributes
     )
     factors = items.conversion_factors(products)
-    ranges = _semi(benchmarks.benchmark_ranges(catalog.price_benchmarks), selected, "item_id")
+    ranges = benchmarks.benchmark_ranges(catalog.price_benchmarks, selected)
     if request.tag_mode:
         tag_lists = tags.item_tag_lists(mapping)
     else:
         tag_lists = selected.select("item_id", F.array(F.lit("-1")).alias("tags"))
 
+    # One table for all that is known per item, so the records meet it once.
+    item_table = profile_items.join(factors, "item_id", "left").join(tag_lists, "item_id", "inner")
     labels = F.broadcast(period_rows.where(F.col("period_id").isin(ids)))
     rows = (
         extract.join(labels, "period_id", "inner")
         .withColumn("store_group", store_group())
         .join(profile, ["period_id", "shop_id"], "left")
-        .join(profile_items, "item_id", "inner")
-        .join(factors, "item_id", "left")
+        .join(item_table, "item_id", "inner")
     )
     rows = benchmarks.attach_benchmarks(rows, ranges.select("item_id", "store_group", "mean_price", "min_mean_price", "max_mean_price"))
-    rows = rows.join(tag_lists, "item_id", "inner")
     rows = estimates.with_expansion(rows).withColumn("comments", F.lit(""))
     doubles = {c: F.col(c).cast("double") for c in ("conv_factor", *MEASURE_COLUMNS)}
     data = rows.withColumns(doubles).select(*report_columns(request.attributes.keys()))

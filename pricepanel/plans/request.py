@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
+
 from pricepanel.functions.radix import DEFAULT_ALPHABET
 from pricepanel.operators.items import DEFAULT_ATTRIBUTES
 from pricepanel.sources.catalog import grain_code
@@ -15,7 +17,7 @@ class ReportRequest:
     """Parameters of one price-check report.
 
     Either ``tags`` with ``hierarchy_ids`` (tag mode) or ``item_ids`` (item
-    mode) select the products. ``period_to`` and ``periods_back`` pick the last
+    mode; a list, or a DataFrame with a column ``item_id``) select the products. ``period_to`` and ``periods_back`` pick the last
     N calendar periods of ``grain`` ending at or before ``period_to``.
     ``strict`` makes a zero unit count raise instead of giving a NULL price.
     """
@@ -26,7 +28,7 @@ class ReportRequest:
     periods_back: int
     tags: tuple[str, ...] = ()
     hierarchy_ids: tuple[int, ...] = ()
-    item_ids: tuple[int, ...] = ()
+    item_ids: tuple[int, ...] | DataFrame = ()
     attributes: Mapping[str, int] = field(default_factory=lambda: dict(DEFAULT_ATTRIBUTES))
     alphabet: str = DEFAULT_ALPHABET
     strict: bool = False
@@ -35,7 +37,8 @@ class ReportRequest:
         object.__setattr__(self, "channels", tuple(self.channels))
         object.__setattr__(self, "tags", tuple(self.tags))
         object.__setattr__(self, "hierarchy_ids", tuple(int(h) for h in self.hierarchy_ids))
-        object.__setattr__(self, "item_ids", tuple(int(i) for i in self.item_ids))
+        if not isinstance(self.item_ids, DataFrame):
+            object.__setattr__(self, "item_ids", tuple(int(i) for i in self.item_ids))
         self.validate()
 
     @property
