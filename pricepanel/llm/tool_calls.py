@@ -9,6 +9,8 @@ tools' parameter lists, and every call becomes one line of canonical JSON
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,26 +22,24 @@ KEY = ["conv_id", "call_id"]
 def call_levels(needs: DataFrame, scratch: Scratch) -> DataFrame:
     """``(conv_id, call_id, level)`` of the calls that need others; calls in a cycle, or behind one, are missing.
 
-    ``needs`` has ``conv_id``, ``call_id`` and ``needed``. Each round settles
-    the calls whose needed calls are all settled, so there are as many rounds
-    as levels.
+    ``needs`` has ``conv_id``, ``call_id`` and ``needed``. Each round drops the
+    needs that are settled, so a call's level is the number of rounds that it
+    takes part in, and there are as many rounds as levels.
     """
     open_needs = scratch.save(needs.distinct(), "needs")
-    settled, level = [], 0
-    while not open_needs.isEmpty():
+    left, rounds = open_needs.count(), []
+    while left:
+        rounds.append(open_needs.select(*KEY, F.lit(len(rounds) + 1).alias("level"), F.lit(False).alias("stuck")))
         waiting = open_needs.select("conv_id", F.col("call_id").alias("needed")).distinct()
-        still = scratch.save(open_needs.join(waiting, ["conv_id", "needed"], "left_semi").select("conv_id", "call_id", "needed"), "needs")
-        level += 1
-        blocked = still.select(*KEY).distinct()
-        done = scratch.save(open_needs.select(*KEY).distinct().join(blocked, KEY, "left_anti").withColumn("level", F.lit(level)), "level")
-        if done.isEmpty():
+        open_needs = scratch.save(open_needs.join(waiting, ["conv_id", "needed"], "left_semi"), "needs")
+        before, left = left, open_needs.count()
+        if left == before:
+            rounds.append(open_needs.select(*KEY, F.lit(0).alias("level"), F.lit(True).alias("stuck")))
             break
-        settled.append(done)
-        open_needs = still
-    out = needs.select(*KEY).limit(0).withColumn("level", F.lit(0))
-    for done in settled:
-        out = out.unionByName(done)
-    return out
+    if not rounds:
+        return open_needs.select(*KEY, F.lit(0).alias("level"))
+    seen = reduce(DataFrame.unionByName, rounds).groupBy(*KEY).agg(F.max("level").alias("level"), F.bool_or("stuck").alias("stuck"))
+    return seen.where("not stuck").drop("stuck")
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame) -> DataFrame:
@@ -62,22 +62,20 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame)
     scratch = Scratch(calls.sparkSession, "tool-calls")
     first = F.min(F.struct("tool", "arguments", "needs"))
     known = scratch.save(calls.dropna(subset=KEY).groupBy(*KEY).agg(first.alias("c")).select(*KEY, "c.*"), "calls")
-    answers = scratch.save(
-        results.dropna(subset=KEY).groupBy(*KEY).agg(F.min("content").alias("content"), (F.min("content") != F.max("content")).alias("several")), "results"
-    )
+    answers = results.dropna(subset=KEY).groupBy(*KEY).agg(F.min("content").alias("content"), (F.min("content") != F.max("content")).alias("several"))
     needs = known.select(*KEY, F.explode("needs").alias("needed"))
     # A need that no call meets points to the call itself, which never settles.
     there = known.select("conv_id", F.col("call_id").alias("needed"), F.lit(True).alias("there"))
     needs = needs.join(there, ["conv_id", "needed"], "left").select(*KEY, F.when(F.col("there"), F.col("needed")).otherwise(F.col("call_id")).alias("needed"))
-    levels = scratch.save(call_levels(needs, scratch), "levels")
+    levels = call_levels(needs, scratch)
     tools = scratch.save(
         parameters.dropna(subset=["tool", "name"]).groupBy("tool").agg(F.map_from_entries(F.collect_set(F.struct("name", F.struct("type", "required")))).alias("expected")),
         "tools",
     )
     linked = known.join(answers.withColumn("answered", F.lit(True)), KEY, "left").join(levels, KEY, "left").join(tools, "tool", "left")
-    given = F.from_json("arguments", "map<string,variant>")
+    given = F.try_variant_get("body", "$", "map<string,variant>")
     kind = F.expr("transform_values(given, (k, v) -> lower(schema_of_variant(v)))")
-    read = linked.withColumn("given", given).withColumn("kinds", kind).withColumn("body", F.try_parse_json("arguments"))
+    read = linked.withColumn("body", F.try_parse_json("arguments")).withColumn("given", given).withColumn("kinds", kind)
     fits = (
         "(e.type = 'string' and k = 'string') or (e.type = 'integer' and k = 'bigint') or (e.type = 'boolean' and k = 'boolean') "
         "or (e.type = 'number' and (k = 'bigint' or k = 'double' or k like 'decimal%')) or (e.type = 'array' and k like 'array%') "
