@@ -30,7 +30,7 @@ from pricepanel.operators import (
 from pricepanel.plans import report
 from pricepanel.plans.request import ReportRequest
 from pricepanel.plans.requests import MONTHLY_ITEM_REQUEST, MONTHLY_TAG_REQUEST, WEEKLY_ITEM_REQUEST, WEEKLY_TAG_REQUEST
-from pricepanel.session import run_folder, shared_dir
+from pricepanel.session import output_folder, run_folder, shared_dir
 from pricepanel.sources import ingest, sinks
 from pricepanel.sources.catalog import PanelCatalog
 
@@ -221,7 +221,7 @@ def apply_record_corrections_job(spark: SparkSession, tables_dir: str) -> DataFr
 def ingest_observations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load records into the partitioned table, quarantining unknown periods and shops."""
     cat = _catalog(spark, tables_dir)
-    folder = run_folder(spark, "ingest")
+    folder = output_folder(spark, "ingest", tables_dir)
     result = ingest.ingest_observations(
         spark, cat.path("observations"), cat.calendar, cat.shops, f"{folder}/records", f"{folder}/quarantine"
     )
@@ -402,7 +402,7 @@ def price_report_by_tags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_report_by_tags_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly report for the standard tag request, written as tag mapping plus data; the data read back."""
     outputs = report.build_report(_catalog(spark, tables_dir), MONTHLY_TAG_REQUEST)
-    written = report.write_report(outputs, run_folder(spark, "report_monthly"))
+    written = report.write_report(outputs, output_folder(spark, "report_monthly", tables_dir))
     return sinks.read_table(spark, written.data_path).select(*report.REPORT_COLUMNS)
 
 
@@ -414,7 +414,7 @@ def price_report_by_items_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def _written_price_checks(spark: SparkSession, tables_dir: str, request: ReportRequest, name: str) -> DataFrame:
     outputs = report.build_report(_catalog(spark, tables_dir), request)
     outputs.data = report.price_check_rows(outputs.data)
-    written = report.write_report(outputs, run_folder(spark, name))
+    written = report.write_report(outputs, output_folder(spark, name, tables_dir))
     return report.price_check_rows(sinks.read_table(spark, written.data_path))
 
 
@@ -436,7 +436,7 @@ def price_check_rows_by_items_job(spark: SparkSession, tables_dir: str) -> DataF
 def report_output_write_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write both outputs of the weekly tag report; return the data table as written."""
     outputs = report.build_report(_catalog(spark, tables_dir), WEEKLY_TAG_REQUEST)
-    written = report.write_report(outputs, run_folder(spark, "report"))
+    written = report.write_report(outputs, output_folder(spark, "report", tables_dir))
     return sinks.read_table(spark, written.data_path).select(*report.REPORT_COLUMNS)
 
 
@@ -472,7 +472,9 @@ def flagged_price_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shop_price_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per grain, period and shop: geometric-mean price level against the store group's benchmarks."""
-    return benchmarks.shop_price_index(benchmark_match_job(spark, tables_dir))
+    cat = _catalog(spark, tables_dir)
+    priced = benchmarks.priced_records(observations.observation_measures(cat.observations), cat.shops)
+    return benchmarks.shop_price_index(priced, cat.price_benchmarks)
 
 
 def price_report_current_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -153,15 +153,23 @@ def approx_price_quantiles(priced: DataFrame, accuracy: int = 1000) -> DataFrame
     )
 
 
-def shop_price_index(matched: DataFrame) -> DataFrame:
+def shop_price_index(records: DataFrame, price_benchmarks: DataFrame) -> DataFrame:
     """Per (grain, period, shop): how the shop's prices sit against the benchmarks of its group.
 
     ``price_index`` is the geometric mean of fact price over benchmark mean
     price across the shop's matched records (1.0 = at benchmark), so one
-    expensive item cannot dominate. Records without a positive price or
+    expensive item cannot dominate. An item with several keys (plain and
+    zero-padded) is held against the average of their mean prices, so each
+    record counts once. Records without a positive price or
     benchmark count in ``records`` only. A sum of logs aggregates map-side,
     so a shop holding many records costs no more than a small one.
     """
+    per_item = benchmark_ranges(price_benchmarks).groupBy("item_id", "store_group").agg(
+        F.avg("mean_price").alias("mean_price"),
+        F.min("min_mean_price").alias("min_mean_price"),
+        F.max("max_mean_price").alias("max_mean_price"),
+    )
+    matched = attach_benchmarks(records, per_item)
     ratio = F.when(
         (F.col("fact_price") > 0) & (F.col("mean_price") > 0), F.log(F.col("fact_price") / F.col("mean_price"))
     )

@@ -8,6 +8,7 @@ that setting gets a fresh private folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -58,6 +59,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def output_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder under the shared folder that each run of a job over ``tables_dir`` writes to, replacing the last output."""
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/{name}-of-{source}"
+
+
 MIB = 1 << 20
 # Above this many reducers the map-output bookkeeping outweighs smaller tasks.
 MAX_SHUFFLE_PARTITIONS = 100_000

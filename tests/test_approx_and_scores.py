@@ -82,12 +82,17 @@ def test_review_queue_equals_sorted_head_per_period(spark):
 def test_shop_price_index_equals_pandas(spark, sf_dir):
     import numpy as np
 
-    matched = jobs.benchmark_match_job(spark, sf_dir)
     got = {
         (r["grain"], r["period_id"], r["shop_id"], r["store_group"]): (r["records"], r["matched_records"], r["price_index"])
         for r in jobs.shop_price_index_job(spark, sf_dir).collect()
     }
-    pdf = matched.toPandas()
+    cat = jobs._catalog(spark, sf_dir)
+    records = jobs.benchmarks.priced_records(jobs.observations.observation_measures(cat.observations), cat.shops)
+    columns = ["grain", "period_id", "shop_id", "item_id", "store_group", "fact_price"]
+    pdf = records.select(*columns[:-1], F.col("fact_price").cast("double").alias("fact_price")).toPandas()
+    keys = ["item_id", "store_group"]
+    means = jobs.benchmarks.benchmark_ranges(cat.price_benchmarks).toPandas().groupby(keys, dropna=False)["mean_price"].mean()
+    pdf = pdf.merge(means.reset_index(), on=keys, how="left")
     ok = (pdf.fact_price > 0) & (pdf.mean_price > 0)
     pdf["lr"] = np.where(ok, np.log(pdf.fact_price.where(ok, 1.0) / pdf.mean_price.where(ok, 1.0)), np.nan)
     grouped = pdf.groupby(["grain", "period_id", "shop_id", "store_group"], dropna=False)
@@ -102,6 +107,13 @@ def test_shop_price_index_equals_pandas(spark, sf_dir):
             assert index is None
 
 
+def test_shop_price_index_counts_a_record_once_for_two_keys_of_its_item(spark):
+    records = spark.createDataFrame([("W", 202501, "S1", 5, "DE:A", 6.0)], "grain string, period_id int, shop_id string, item_id long, store_group string, fact_price double")
+    keys = spark.createDataFrame([("_NAN_", "5", "DE:A", 2.0), ("_NAN_", "005", "DE:A", 4.0)], "key_type string, item_key string, store_group string, mean_price double")
+    row = jobs.benchmarks.shop_price_index(records, keys).first()
+    assert (row["records"], row["matched_records"]) == (1, 1) and math.isclose(row["price_index"], 2.0)
+
+
 def test_planted_price_errors_in_stored_records_are_found(spark, sf_dir):
     # made-up errors: one in about 200 stored records gets a price ten times too high
     cat = jobs._catalog(spark, sf_dir)

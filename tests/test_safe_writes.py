@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from pricepanel import jobs
 from pricepanel.plans.refresh import read_report_data, refresh_report
 from pricepanel.plans.report import build_report
 from pricepanel.plans.requests import MONTHLY_TAG_REQUEST, WEEKLY_TAG_REQUEST
@@ -56,3 +57,12 @@ def test_refresh_equals_rebuild_after_every_change(spark, data_root, tmp_path):
     assert _same(read_report_data(spark, landed), build_report(full, week).data)
     for request in (replace(week, channels=week.channels[:1]), replace(week, periods_back=week.periods_back - 2), MONTHLY_TAG_REQUEST, week):
         assert _same(read_report_data(spark, refresh_report(full, request, folder)), build_report(full, request).data)
+
+
+def test_job_rerun_replaces_its_output(spark, sf_dir):
+    first = jobs.price_check_rows_job(spark, sf_dir)
+    rows = sorted(map(str, first.collect()))
+    again = jobs.price_check_rows_job(spark, sf_dir)
+    folders = [{f.rsplit("/", 1)[0].split("/period_id=")[0] for f in df.inputFiles()} for df in (first, again)]
+    assert rows and sorted(map(str, again.collect())) == rows
+    assert folders[0] == folders[1]
