@@ -3,6 +3,8 @@
 Each stage is a function of ``(spark, docs, sf_dir)``: it gets the documents
 that the stage before it kept, and its result is written and read again before
 the next one starts. All but the last return the columns of ``documents``.
+
+Ids may be missing or repeated, so each stage decides on rows by a key of their own.
 """
 
 from __future__ import annotations
@@ -21,21 +23,39 @@ from pricepanel.llm.simhash import near_duplicates
 from pricepanel.llm.substring import remove_repeats
 
 
-def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
-    """``docs`` without the ids in ``rejected``; a short list reaches the documents without moving them."""
-    return docs.join(Scratch(docs.sparkSession, name).save(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(docs.columns)
+ROW = "row_key"
+
+
+def _keyed(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a unique ``row_key`` in the order of their ids.
+
+    Ids that are all there and unique are the keys themselves. Otherwise the
+    rows are sorted, those without an id last, and stored with their keys; the
+    text's hash spreads rows that share an id.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id"))
+    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    return Scratch(docs.sparkSession, name).save(ordered.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def _without(rows: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
+    """``rows`` without the keys in ``rejected``; a short list reaches the documents without moving them."""
+    return rows.join(Scratch(rows.sparkSession, name).save(rejected.select(ROW), "rejected"), ROW, "left_anti").drop(ROW)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in which no language can be told: null, empty, or without a single letter."""
-    languages = identify_languages(docs, train_language_model(docs))
-    return _without(docs, languages.where(F.col("lang_pred") == UNKNOWN), "languages")
+    rows = _keyed(docs, "languages")
+    languages = identify_languages(rows, train_language_model(rows, id_col=ROW), id_col=ROW)
+    return _without(rows, languages.where(F.col("lang_pred") == UNKNOWN), "languages")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs, shingle_words=3, max_distance=2)
-    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")), "near-copies")
+    """Keeps the document with the smallest id of each near-duplicate group, and one row of it."""
+    rows = _keyed(docs, "near-copies")
+    groups = near_duplicates(rows, shingle_words=3, max_distance=2, id_col=ROW)
+    return _without(rows, groups.where(F.col(ROW) != F.col("component_id")), "near-copies")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,12 +63,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that consists of such passages alone is dropped.
     """
-    kept = remove_repeats(docs, min_words=20).where("n_removed > 0").select("doc_id", "kept_text")
+    rows = _keyed(docs, "passages")
+    kept = remove_repeats(rows, min_words=20, id_col=ROW).where("n_removed > 0").select(ROW, "kept_text")
     cut = Scratch(spark, "passages").save(kept, "cut")
     text = F.coalesce("kept_text", "text")
     changed = F.col("kept_text").isNotNull()
     return (
-        docs.join(cut, "doc_id", "left").where("kept_text is null or kept_text <> ''")
+        rows.join(cut, ROW, "left").where("kept_text is null or kept_text <> ''")
         .withColumn("n_chars", F.when(changed, F.length("kept_text").cast("long")).otherwise(F.col("n_chars"))).withColumn("text", text)
         .select(docs.columns)
     )
@@ -56,8 +77,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that share ten consecutive words with a benchmark item."""
-    hits = benchmark_hits(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window=10)
-    return _without(docs, hits.where("n_hit > 0"), "benchmark")
+    rows = _keyed(docs, "benchmark")
+    hits = benchmark_hits(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window=10, id_col=ROW)
+    return _without(rows, hits.where("n_hit > 0"), "benchmark")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
