@@ -20,25 +20,28 @@ KEY = ["conv_id", "call_id"]
 
 
 def call_levels(needs: DataFrame, scratch: Scratch) -> DataFrame:
-    """``(conv_id, call_id, level)`` of the calls that need others; calls in a cycle, or behind one, are missing.
+    """``(call, level)`` of the calls that need others; calls in a cycle, or behind one, are missing.
 
-    ``needs`` has ``conv_id``, ``call_id`` and ``needed``. Each round drops the
-    needs that are settled, so a call's level is the number of rounds that it
-    takes part in, and there are as many rounds as levels.
+    ``needs`` has ``call`` (unique, as several calls can share an id),
+    ``conv_id``, ``call_id`` and ``needed``. Each round drops the needs that are
+    settled: those whose id has no call left with needs. So a call's level is
+    the number of rounds that it takes part in, and there are as many rounds as
+    levels.
     """
     open_needs = scratch.save(needs.distinct(), "needs")
     left, rounds = open_needs.count(), []
     while left:
-        rounds.append(open_needs.select(*KEY, F.lit(len(rounds) + 1).alias("level"), F.lit(False).alias("stuck")))
-        waiting = open_needs.select("conv_id", F.col("call_id").alias("needed")).distinct()
-        open_needs = scratch.save(open_needs.join(waiting, ["conv_id", "needed"], "left_semi"), "needs")
+        rounds.append(open_needs.select("call", F.lit(len(rounds) + 1).alias("level"), F.lit(False).alias("stuck")))
+        waiting = open_needs.select(F.col("conv_id").alias("waiting_conv"), F.col("call_id").alias("waiting_id")).distinct()
+        same = F.col("conv_id").eqNullSafe(F.col("waiting_conv")) & F.col("needed").eqNullSafe(F.col("waiting_id"))
+        open_needs = scratch.save(open_needs.join(waiting, same, "left_semi"), "needs")
         before, left = left, open_needs.count()
         if left == before:
-            rounds.append(open_needs.select(*KEY, F.lit(0).alias("level"), F.lit(True).alias("stuck")))
+            rounds.append(open_needs.select("call", F.lit(0).alias("level"), F.lit(True).alias("stuck")))
             break
     if not rounds:
-        return open_needs.select(*KEY, F.lit(0).alias("level"))
-    seen = reduce(DataFrame.unionByName, rounds).groupBy(*KEY).agg(F.max("level").alias("level"), F.bool_or("stuck").alias("stuck"))
+        return open_needs.select("call", F.lit(0).alias("level"))
+    seen = reduce(DataFrame.unionByName, rounds).groupBy("call").agg(F.max("level").alias("level"), F.bool_or("stuck").alias("stuck"))
     return seen.where("not stuck").drop("stuck")
 
 
@@ -54,25 +57,31 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame)
     object, ``missing:`` and ``unknown:`` parameters, a wrong ``type:``, an
     unknown ``tool``, no ``result``, several different ones (``results``; the
     smallest text is kept), and an ``order`` that does not exist because needed
-    calls are unknown or form a cycle (its level is null). Repeated calls count
-    once, with the smallest tool, arguments and needs; calls or results
-    without an id are left out. Other columns are not read. An empty table of
-    calls gives no rows.
+    calls are unknown or form a cycle (its level is null). Equal calls with the
+    same id count once; different ones each keep their row, marked ``conflict``,
+    and a call that needs their id comes after all of them. A call without an
+    id or conversation is marked ``id`` and has no result; results without one
+    are left out. Other columns are not read. An empty table of calls gives no
+    rows.
     """
     scratch = Scratch(calls.sparkSession, "tool-calls")
-    first = F.min(F.struct("tool", "arguments", "needs"))
-    known = scratch.save(calls.dropna(subset=KEY).groupBy(*KEY).agg(first.alias("c")).select(*KEY, "c.*"), "calls")
+    # Without an id, nothing tells that equal calls are the same one.
+    apart = F.when(F.col("conv_id").isNull() | F.col("call_id").isNull(), F.monotonically_increasing_id())
+    each = calls.select(*KEY, "tool", "arguments", "needs", apart.alias("apart")).distinct().drop("apart")
+    known = scratch.save(each.withColumn("call", F.monotonically_increasing_id()), "calls")
+    ids = scratch.save(known.dropna(subset=KEY).groupBy(*KEY).agg((F.count("*") > 1).alias("shared")), "ids")
     answers = results.dropna(subset=KEY).groupBy(*KEY).agg(F.min("content").alias("content"), (F.min("content") != F.max("content")).alias("several"))
-    needs = known.select(*KEY, F.explode("needs").alias("needed"))
+    needs = known.select("call", *KEY, F.explode("needs").alias("needed"))
     # A need that no call meets points to the call itself, which never settles.
-    there = known.select("conv_id", F.col("call_id").alias("needed"), F.lit(True).alias("there"))
-    needs = needs.join(there, ["conv_id", "needed"], "left").select(*KEY, F.when(F.col("there"), F.col("needed")).otherwise(F.col("call_id")).alias("needed"))
+    there = ids.select("conv_id", F.col("call_id").alias("needed"), F.lit(True).alias("there"))
+    needs = needs.join(there, ["conv_id", "needed"], "left").select("call", *KEY, F.when(F.col("there"), F.col("needed")).otherwise(F.col("call_id")).alias("needed"))
     levels = call_levels(needs, scratch)
     tools = scratch.save(
         parameters.dropna(subset=["tool", "name"]).groupBy("tool").agg(F.map_from_entries(F.collect_set(F.struct("name", F.struct("type", "required")))).alias("expected")),
         "tools",
     )
-    linked = known.join(answers.withColumn("answered", F.lit(True)), KEY, "left").join(levels, KEY, "left").join(tools, "tool", "left")
+    linked = known.join(answers.withColumn("answered", F.lit(True)), KEY, "left").join(ids.where("shared"), KEY, "left")
+    linked = linked.join(levels, "call", "left").join(tools, "tool", "left")
     given = F.try_variant_get("body", "$", "map<string,variant>")
     kind = F.expr("transform_values(given, (k, v) -> lower(schema_of_variant(v)))")
     read = linked.withColumn("body", F.try_parse_json("arguments")).withColumn("given", given).withColumn("kinds", kind)
@@ -84,7 +93,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame)
     problems = F.expr(f"""
         array_sort(array_compact(concat(
             array(if(given is null, 'arguments', null), if(expected is null, 'tool', null), if(answered is null, 'result', null),
-                  if(several, 'results', null), if(level is null and size(needs) > 0, 'order', null)),
+                  if(several, 'results', null), if(shared, 'conflict', null), if(conv_id is null or call_id is null, 'id', null),
+                  if(level is null and size(needs) > 0, 'order', null)),
             coalesce(transform(filter(map_keys(expected), n -> expected[n].required and not map_contains_key(coalesce(given, map()), n)), n -> 'missing:' || n), array()),
             coalesce(transform(filter(map_keys(given), n -> expected is not null and not map_contains_key(expected, n)), n -> 'unknown:' || n), array()),
             coalesce(transform(filter(map_keys(kinds), n -> map_contains_key(expected, n)

@@ -220,7 +220,23 @@ def test_tool_calls(spark):
         spark.createDataFrame(parameters, "tool string, name string, type string, required boolean"),
     )
     rows = {r.call_id: r for r in got.collect()}
-    assert {k: r.level for k, r in rows.items()} == {"a": 0, "b": 1, "c": 2, "d": None, "e": None, "f": None, "g": 0}
+    assert {k: r.level for k, r in rows.items()} == {"a": 0, "b": 1, "c": 2, "d": None, "e": None, "f": None, "g": 0, None: 0}
     assert rows["a"].problems == [] and rows["a"].json == '{"arguments":{"n":3,"q":"x"},"id":"a","result":"r1","tool":"find"}'
     assert rows["b"].problems == ["missing:q", "results", "type:n", "unknown:z"] and rows["d"].problems == ["order", "result", "tool"]
     assert '"b":{"x":2,"y":1}' in rows["d"].json and rows["g"].problems == ["arguments", "missing:q", "result"]
+
+
+def test_calls_without_an_id_or_with_a_shared_one_stay(spark):
+    """The calls are made up for the test."""
+    calls = [(1, "a", "{}", []), (1, "a", "{}", []), (1, "b", '{"n":1}', []), (1, "b", '{"n":2}', ["a"]), (1, "c", "{}", ["b"]),
+             (1, None, "{}", ["c"]), (1, None, "{}", ["c"]), (1, None, '{"n":3}', ["zz"]), (None, "a", "{}", [])]
+    got = link_tool_calls(
+        spark.createDataFrame([(c, i, "find", a, n) for c, i, a, n in calls], "conv_id long, call_id string, tool string, arguments string, needs array<string>"),
+        spark.createDataFrame([(1, i, "r") for i in "abc"], "conv_id long, call_id string, content string"),
+        spark.createDataFrame([("find", "n", "integer", False)], "tool string, name string, type string, required boolean"),
+    )
+    rows = sorted(((r.conv_id, r.call_id, r.level, r.problems) for r in got.collect()), key=str)
+    assert rows == sorted([
+        (1, "a", 0, []), (1, "b", 0, ["conflict"]), (1, "b", 1, ["conflict"]), (1, "c", 2, []), (1, None, 3, ["id", "result"]),
+        (1, None, 3, ["id", "result"]), (1, None, None, ["id", "order", "result"]), (None, "a", 0, ["id", "result"]),
+    ], key=str)
