@@ -41,17 +41,37 @@ def canonical_form(url: Column) -> Column:
     return F.when(host != "", form)
 
 
-def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``(a, b)``: each url with its redirect target, its canonical link and its canonical form."""
-    own = canonical_form(F.col(url_col))
-    origin = F.regexp_extract(url_col, r"^[^:/?#]+://[^/?#]*", 0)
+def _without_dots(address: Column) -> Column:
+    """``address`` with the ``.`` and ``..`` steps of its path taken."""
+    parts = r"^([^:/?#]+://[^/?#]*)([^?#]*)(.*)"
+    steps = F.filter(F.split(F.regexp_extract(address, parts, 2), "/"), lambda s: s != ".")
+    taken = F.aggregate(steps, F.array().cast("array<string>"), lambda done, s: F.when(
+        s == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.concat(done, F.array(s))))
+    plain = F.concat(F.regexp_extract(address, parts, 1), F.array_join(taken, "/"), F.regexp_extract(address, parts, 3))
+    return F.when(address.rlike(r"^[^?#]*/\.\.?([/?#]|$)"), plain).otherwise(address)
+
+
+def _resolved(link: Column, url: Column) -> Column:
+    """The address that a link on the page ``url`` leads to; null for an empty link, or a relative one on a page without ``://``."""
+    origin = F.regexp_extract(url, r"^[^:/?#]+://[^/?#]*", 0)
+    folder = F.regexp_extract(url, r"^[^:/?#]+://[^/?#]*(/(?:[^?#]*/)?)", 1)
+    whole = (
+        F.when(link.startswith("//"), F.concat(F.regexp_extract(url, "^[^:/?#]+:", 0), link))
+        .when(link.startswith("/"), F.concat(origin, link))
+        .when(link.rlike("^[?#]"), F.concat(F.regexp_extract(url, "^[^?#]*", 0), link))
+        .otherwise(F.concat(origin, F.when(folder == "", "/").otherwise(folder), link))
+    )
+    return F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link).when((link != "") & (origin != ""), _without_dots(whole))
 
-    def target(pattern: str) -> Column:
-        found = F.regexp_extract(html_col, pattern, 1)
-        return canonical_form(F.when(found.startswith("/") & ~found.startswith("//"), F.concat(origin, found)).otherwise(found))
 
-    targets = F.explode(F.array_compact(F.array(own, target(_CANONICAL), target(_REFRESH))))
-    return pages.where(F.col(url_col).isNotNull()).select(F.concat(F.lit("url:"), url_col).alias("a"), targets.alias("b"))
+def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """``(a, b)``: each url with its redirect target, its canonical link and its canonical form."""
+    url = F.col("url")
+    found = pages.where(F.col(url_col).isNotNull()).select(
+        F.col(url_col).alias("url"), F.regexp_extract(html_col, _CANONICAL, 1).alias("canonical"), F.regexp_extract(html_col, _REFRESH, 1).alias("refresh")
+    )
+    targets = [canonical_form(url), *[canonical_form(_resolved(F.col(c), url)) for c in ("canonical", "refresh")]]
+    return found.select(F.concat(F.lit("url:"), url).alias("a"), F.explode(F.array_compact(F.array(*targets))).alias("b"))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
