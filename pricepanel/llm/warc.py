@@ -7,7 +7,8 @@ that names it.
 The reader checks every record: the member's checksum, the version line and
 length, and the payload digest. After a failed check it searches for the next
 valid member or version line, goes on from there, and reports the bytes it
-passed over as a gap.
+passed over as a gap. It does so inside a member as well, and of a damaged or
+cut off one it reads what can be unpacked.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ MEMBER = b"\x1f\x8b\x08"
 GAP = "gap"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+# Compressed bytes unpacked at a time in a damaged member; a power of 16.
+_PIECE = 1 << 16
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
 _NAME = "<urn:record:{}>"
 
@@ -101,13 +104,17 @@ def write_archives(
 
 @dataclass
 class Record:
-    """A record found at ``offset``, or a gap of quarantined bytes."""
+    """A record found at ``offset``, or a gap of quarantined bytes; inside a member, both have the member's place.
+
+    ``verified`` tells that a checksum or digest confirms the record.
+    """
 
     offset: int
     length: int
     kind: str
     headers: dict[str, str] = field(default_factory=dict)
     payload: bytes | None = None
+    verified: bool = False
 
 
 def _parse(data: bytes, at: int) -> tuple[Record, int] | None:
@@ -128,9 +135,35 @@ def _parse(data: bytes, at: int) -> tuple[Record, int] | None:
     block, kind = data[head_end + 4 : end], headers.get("warc-type", "")
     payload = block.partition(b"\r\n\r\n")[2] if headers.get("content-type", "").startswith("application/http") else block
     claimed = headers.get("warc-payload-digest", "")
-    if kind != "revisit" and claimed.startswith("sha1:") and claimed != _digest(payload):
+    digested = kind != "revisit" and claimed.startswith("sha1:")
+    if digested and claimed != _digest(payload):
         return None
-    return Record(at, end + 4 - at, kind, headers, None if kind == "revisit" else payload), end + 4
+    return Record(at, end + 4 - at, kind, headers, None if kind == "revisit" else payload, digested), end + 4
+
+
+def _unpack(data: bytes, at: int) -> tuple[bytes, int | None]:
+    """The content of the member at ``at`` as far as it can be unpacked, and its end; None if it is damaged or cut off."""
+    unpacker = zlib.decompressobj(31)
+    try:
+        text = unpacker.decompress(memoryview(data)[at:])
+        return text, len(data) - len(unpacker.unused_data) if unpacker.eof else None
+    except zlib.error:
+        unpacker, pieces, size = zlib.decompressobj(31), [], _PIECE
+    while size:  # an error loses the piece's content, so the piece is tried again in smaller ones
+        before = unpacker.copy()
+        try:
+            pieces.append(unpacker.decompress(data[at : at + size]))
+            at += size
+        except zlib.error:
+            unpacker, size = before, size // 16
+    return b"".join(pieces), None
+
+
+def _packed_size(data: bytes, at: int, size: int) -> int:
+    """How many bytes of the member at ``at`` hold the first ``size`` bytes of its content."""
+    unpacker = zlib.decompressobj(31)
+    unpacker.decompress(memoryview(data)[at:], size - 1)  # one less, so that damage right behind them isn't reached
+    return len(data) - at - len(unpacker.unconsumed_tail)
 
 
 def _records_at(data: bytes, at: int) -> tuple[list[Record], int] | None:
@@ -138,20 +171,26 @@ def _records_at(data: bytes, at: int) -> tuple[list[Record], int] | None:
     if not data.startswith(MEMBER, at):
         found = _parse(data, at)
         return found and ([found[0]], found[1])
-    unpacker = zlib.decompressobj(31)
-    try:
-        text = unpacker.decompress(memoryview(data)[at:])
-    except zlib.error:
-        return None
-    if not unpacker.eof:
-        return None
-    end, inner, records = len(data) - len(unpacker.unused_data), 0, []
+    text, end = _unpack(data, at)
+    whole, inner, lost, records = end is not None, 0, 0, []
     while inner < len(text):
         found = _parse(text, inner)
-        if not found:
-            return None
-        record, inner = found
-        records.append(Record(at, end - at, record.kind, record.headers, record.payload))
+        if found:
+            if lost < inner:
+                records.append(Record(at, 0, GAP))
+            records.append(found[0])
+            inner = lost = found[1]
+        else:
+            start = text.find(VERSION, inner + 1)
+            inner = start if start >= 0 else len(text)
+    if not records and (text or not whole):
+        return None
+    if not whole:  # what follows the last record is searched like any other damage
+        end = at + _packed_size(data, at, lost)
+    elif lost < len(text):
+        records.append(Record(at, 0, GAP))
+    for record in records:
+        record.offset, record.length, record.verified = at, end - at, record.kind != GAP and (whole or record.verified)
     return records, end
 
 
@@ -173,8 +212,8 @@ def salvage(data: bytes) -> Iterator[Record]:
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["archive", "offset", "length", "record_type", "record_id", "url", "refers_to", "payload_bytes", "payload_digest", "payload"]
-    kinds = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.binary()]
+    names = ["archive", "offset", "length", "record_type", "record_id", "url", "refers_to", "payload_bytes", "payload_digest", "payload", "verified"]
+    kinds = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.binary(), pa.bool_()]
 
     def named(text: str | None) -> str | None:
         return text and re.sub(r"^<(urn:record:)?|>$", "", text)
@@ -184,7 +223,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         claimed = r.headers.get("warc-payload-digest", "").removeprefix("sha1:")
         digest = hashlib.sha1(r.payload).hexdigest() if r.payload is not None else base64.b32decode(claimed).hex() if re.fullmatch("[A-Z2-7]{32}", claimed) else None
         return (archive, r.offset, r.length, r.kind, named(r.headers.get("warc-record-id")), r.headers.get("warc-target-uri"),
-                named(r.headers.get("warc-refers-to")), int(size) if size.isdecimal() else None, digest, r.payload)
+                named(r.headers.get("warc-refers-to")), int(size) if size.isdecimal() else None, digest, r.payload, r.verified)
 
     for batch in batches:
         for archive, content in zip(batch.column("path"), batch.column("content")):
@@ -203,13 +242,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Columns: ``archive``, ``offset`` and ``length`` in it, ``record_type``,
     ``record_id``, ``url``, ``refers_to``, ``payload_bytes``, ``payload_digest``
-    (SHA-1 as hex; for revisits as recorded) and ``payload`` (null for
-    revisits). A task holds one archive in memory at a time; an empty archive
-    gives no rows.
+    (SHA-1 as hex; for revisits as recorded), ``payload`` (null for revisits)
+    and ``verified``: false where neither the member's checksum nor a digest
+    confirms the record, as it can be in a damaged member. Records and gaps
+    inside a member have the member's offset and length. A task holds one
+    archive in memory at a time; an empty archive gives no rows.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(
         _read,
         "archive string, offset bigint, length bigint, record_type string, record_id string, url string, refers_to string, "
-        "payload_bytes bigint, payload_digest string, payload binary",
+        "payload_bytes bigint, payload_digest string, payload binary, verified boolean",
     )

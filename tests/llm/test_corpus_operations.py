@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -170,6 +171,24 @@ def test_salvage_skips_damage():
     assert list(salvage(b"")) == []
 
 
+def test_salvage_inside_a_member():
+    """The damage is made up for the test."""
+    pages = [random.Random(i).randbytes(3000).hex().encode() for i in range(6)]
+    records = [zlib.decompress(format_record(str(i), "http://x", p, None, "2025-01-01T00:00:00Z"), 31) for i, p in enumerate(pages)]
+    pack = lambda parts: (c := zlib.compressobj(6, zlib.DEFLATED, 31)).compress(b"".join(parts)) + c.flush()
+    found = lambda data: [r.payload and pages.index(r.payload) for r in salvage(data)]
+    whole, last = pack(records[:5]), pack(records[5:])
+    assert found(whole + last) == [0, 1, 2, 3, 4, 5]
+    bad = records[1].replace(pages[1][:9], b"?" * 9)
+    assert found(pack([records[0], bad, *records[2:5]]) + last) == [0, None, 2, 3, 4, 5]
+    assert found(whole[: len(whole) * 7 // 10]) == [0, 1, 2, None]
+    at = len(whole) * 7 // 10
+    assert found(whole[:at] + b"\xff" * 40 + whole[at + 40 :] + last)[:3] == [0, 1, 2]
+    assert found(whole[:at] + b"\xff" * 40 + whole[at + 40 :] + last)[-1] == 5
+    plain = b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    assert [(r.payload, r.verified) for r in salvage(pack([plain]) + pack([plain])[:-3])] == [(b"abc", True), (b"abc", False), (None, False)]
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(3)
     x = np.concatenate([rng.normal(c, 0.2, (40, 6)) for c in rng.normal(0, 1, (5, 6))] + [np.full((30, 6), 0.25)])
