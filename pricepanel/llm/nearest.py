@@ -75,17 +75,20 @@ def _meetings(pivots: np.ndarray, data: pd.DataFrame, queries: pd.DataFrame) ->
 
 
 def _solve(k: int):
-    """The k best data rows of one block for each query of another, ties to the smaller id."""
+    """The k best ids of one data block for each query of another, ties to the smaller id; repeated ids count once."""
 
     def run(queries: pd.DataFrame, data: pd.DataFrame) -> pd.DataFrame:
         columns = ["query_id", "vec_id", "score"]
         if queries.empty or data.empty:
             return pd.DataFrame({c: pd.Series(dtype="int64") for c in columns})
         data = data.sort_values("id")
-        ids, x, out = data["id"].to_numpy(), _matrix(data["vector"]), []
+        ids, first = np.unique(data["id"].to_numpy(), return_index=True)
+        x, out = _matrix(data["vector"]), []
         for at in range(0, len(queries), 256):
             part = queries.iloc[at : at + 256]
             scores = np.rint(_matrix(part["vector"]) @ x.T).astype(np.int64)
+            if len(ids) < len(x):
+                scores = np.maximum.reduceat(scores, first, axis=1)
             for query, row in zip(part["id"].to_numpy(), scores):
                 floor = np.partition(row, -k - 1)[-k - 1] if len(row) > k + 1 else row.min()
                 near = np.flatnonzero(row >= floor)
@@ -101,12 +104,12 @@ def nearest(
     vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
     pivots: int = PIVOTS, data_block: int = DATA_BLOCK, query_block: int = QUERY_BLOCK,
 ) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: the ``k`` best other rows of each query row, all if there are fewer.
+    """``(query_id, rank, vec_id, score)``: the ``k`` best other ids for each query's id, all if there are fewer.
 
     Equal scores rank by the smaller id. Vectors that are null, or hold a null or
     non-finite component, and rows without an id take no part; all others have
-    the same number of components. Rows that repeat an id are not each other's
-    results. An empty table gives no rows.
+    the same number of components. Rows that repeat an id count as one, with the
+    best score that any of their vectors reaches. An empty table gives no rows.
     """
     scratch = Scratch(vectors.sparkSession, "nearest")
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.coalesce(is_query, F.lit(False)).alias("query"), _scaled(F.col(vector_col)).alias("vector"))
@@ -147,4 +150,5 @@ def nearest(
     )
     found = left.groupBy(*place).cogroup(right.groupBy(*place)).applyInPandas(_solve(k), "query_id bigint, vec_id bigint, score bigint")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -205,6 +205,13 @@ def test_nearest_vectors(spark):
     assert nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_vectors_take_one_place(spark):
+    rows = [(1, [1.0, 0.0])] * 4 + [(2, [0.9, 0.0])] * 3 + [(3, [0.8, 0.0]), (3, [0.1, 0.0]), (4, [0.7, 0.0]), (5, [0.6, 0.0]), (6, [0.5, 0.0]), (7, [0.4, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = nearest(table, F.col("vec_id") == 1, k=5).orderBy("rank").collect()
+    assert [(r.query_id, r["rank"], r.vec_id) for r in got] == [(1, i, i + 1) for i in range(1, 6)]
+
+
 def test_languages_on_held_out_texts(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     held = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -227,6 +234,20 @@ def test_url_decisions_reach_aliases(spark):
     assert got[9] == ("u.bad.org", "/xy", "bad.org/x", "block") and got[7] == got[8] == ("", "", None, "allow") and got[3][2] is None
 
 
+def test_relative_links_are_aliases(spark):
+    rules = spark.createDataFrame([("b.com", "/de/", "block")], "host string, path string, verdict string")
+    link = '<link rel="canonical" href="{}">'.format
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'.format
+    aliases = [("http://a.net/1", link("//b.com/de/1")), ("http://b.com/x/y?q=/z/", link("../de/2")), ("https://b.com/x", refresh("de/3")),
+               ("https://b.com", link("./de/4")), ("http://b.com/x/z", refresh("/de/5")), ("http://b.com/free/1", link("2")), ("http://b.com/free/3", None), ("no url", link("de/1"))]
+    rows = [*aliases, *[(f"http://b.com/de/{i}", "") for i in range(1, 6)]]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in judge_urls(pages, rules, page_links(pages)).collect()}
+    assert [got[i] for i in range(len(rows))] == ["block"] * 5 + ["allow"] * 3 + ["block"] * 5
+    links = {r.a: r.b for r in page_links(pages).where("b like '%free/2'").collect()}
+    assert links == {"url:http://b.com/free/1": "b.com/free/2"}
+
+
 def test_tool_calls(spark):
     """The calls are made up for the test."""
     calls = [(1, "a", "find", '{"q": "x", "n": 3}', []), (1, "b", "find", '{"n":"3","z":[1]}', ["a"]), (1, "c", "find", "[1]", ["b", "a"]),
@@ -253,20 +274,6 @@ def test_calls_without_an_id_or_with_a_shared_one_stay(spark):
         spark.createDataFrame([(c, i, "find", a, n) for c, i, a, n in calls], "conv_id long, call_id string, tool string, arguments string, needs array<string>"),
         spark.createDataFrame([(1, i, "r") for i in "abc"], "conv_id long, call_id string, content string"),
         spark.createDataFrame([("find", "n", "integer", False)], "tool string, name string, type string, required boolean"),
-def test_relative_links_are_aliases(spark):
-    rules = spark.createDataFrame([("b.com", "/de/", "block")], "host string, path string, verdict string")
-    link = '<link rel="canonical" href="{}">'.format
-    refresh = '<meta http-equiv="refresh" content="0; url={}">'.format
-    aliases = [("http://a.net/1", link("//b.com/de/1")), ("http://b.com/x/y?q=/z/", link("../de/2")), ("https://b.com/x", refresh("de/3")),
-               ("https://b.com", link("./de/4")), ("http://b.com/x/z", refresh("/de/5")), ("http://b.com/free/1", link("2")), ("http://b.com/free/3", None), ("no url", link("de/1"))]
-    rows = [*aliases, *[(f"http://b.com/de/{i}", "") for i in range(1, 6)]]
-    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string")
-    got = {r.page_id: r.verdict for r in judge_urls(pages, rules, page_links(pages)).collect()}
-    assert [got[i] for i in range(len(rows))] == ["block"] * 5 + ["allow"] * 3 + ["block"] * 5
-    links = {r.a: r.b for r in page_links(pages).where("b like '%free/2'").collect()}
-    assert links == {"url:http://b.com/free/1": "b.com/free/2"}
-
-
     )
     rows = sorted(((r.conv_id, r.call_id, r.level, r.problems) for r in got.collect()), key=str)
     assert rows == sorted([
