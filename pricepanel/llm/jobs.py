@@ -7,13 +7,16 @@ results can be compared between runs.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricepanel.llm.centroids import cluster_vectors
 from pricepanel.llm.decontaminate import benchmark_hits
 from pricepanel.llm.language import identify_languages, train_language_model
+from pricepanel.llm.licences import scan_licences
 from pricepanel.llm.nearest import nearest
 from pricepanel.llm.packing import pack_documents
 from pricepanel.llm.shards import shard_of, write_shards
@@ -103,3 +106,25 @@ def benchmark_hits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def vector_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of each vector, how far it lies from the centroid, and how tight the clusters are."""
+    found = cluster_vectors(_table(spark, tables_dir, "embeddings"), k=16, rounds=3, size=64, steps=64)
+    digests = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(found.centroids.tolist())]
+    # One row per cluster.
+    sums = found.members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    total = found.members.agg(F.sum("distance")).first()[0]
+    return found.members.join(F.broadcast(sums), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"), "centroid_sha256"
+    )
+
+
+def document_licences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence names and notices in each document."""
+    scanned = scan_licences(_table(spark, tables_dir, "documents"))
+    return scanned.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min("places").cast("long").alias("first_word"), F.array_max("places").cast("long").alias("last_word"),
+        F.array_join("named", ",").alias("base_labels"), F.array_join(F.array_sort(F.array_union("named", "found")), ",").alias("labels"), "score",
+    )
