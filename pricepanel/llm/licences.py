@@ -97,7 +97,7 @@ def scan_licences(
     # One row per distinct word of the notices, whatever the number of documents.
     known = sorted(r["word"] for r in positions.select("word").distinct().collect())
     tokens = words(F.col(text_col))
-    held = docs.select(F.explode(F.array_intersect(_literals(known), tokens)).alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
+    held = docs.select(F.explode(F.array_distinct(F.filter(tokens, lambda w: w.isin(known)))).alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
     total = docs.count()
     rarity = scratch.save(
         positions.select("word").distinct().join(held, "word", "left")
@@ -116,17 +116,21 @@ def scan_licences(
     least = index.agg(F.min("needed")).first()[0] or 1
     phrases = sorted({p for r in index.select("phrases").distinct().collect() for p in r["phrases"]})
 
-    def read(t: Column) -> Column:
-        def hits(rare: Column) -> Column:
-            return F.when(F.size(rare) >= least, F.filter(F.transform(t, lambda w, i: F.struct(i.alias("at"), w.alias("word"))), lambda x: F.array_contains(rare, x["word"])))
+    def look_up(hits: Column) -> Column:
+        """The places of the rarest indexed words; null if too few words are held to make up a notice."""
+        held_words = F.array_intersect(_literals(ranked), F.transform(hits, lambda x: x["word"]))
+        rare = lambda words_: F.filter(hits, lambda x: F.array_contains(words_, x["word"]))
+        return _once(held_words, lambda h: F.when(F.size(h) >= least, _once(F.slice(h, 1, looked_up), rare)))
 
+    def read(t: Column) -> Column:
+        indexed_words = F.filter(F.transform(t, lambda w, i: F.when(w.isin(ranked), F.struct(i.alias("at"), w.alias("word")))), lambda x: x.isNotNull())
         plain = F.concat(F.lit(" "), F.array_join(t, " "), F.lit(" "))
-        return F.struct(
+        phrases_held = _once(plain, lambda p: F.filter(_literals(phrases), lambda x: F.contains(p, F.concat(F.lit(" "), x, F.lit(" ")))))
+        return _once(_once(indexed_words, look_up), lambda hits: F.struct(
             F.size(t).cast("long").alias("n_words"),
             *[_places(t, name).alias(f"name_{i}") for i, (name, _) in enumerate(names)],
-            _once(F.slice(F.array_intersect(_literals(ranked), t), 1, looked_up), hits).alias("hits"),
-            F.when(F.size(F.array_intersect(_literals(ranked), t)) >= least, _once(plain, lambda p: F.filter(_literals(phrases), lambda x: F.contains(p, F.concat(F.lit(" "), x, F.lit(" ")))))).alias("phrases"),
-        )
+            hits.alias("hits"), F.when(hits.isNotNull(), phrases_held).alias("phrases"),
+        ))
 
     rows = scratch.save(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), _once(tokens, read).alias("r")).select("row", "id", "r.*"), "rows")
     shifted = (
