@@ -41,9 +41,9 @@ def _divide(numerator: Column, denominator: Column, strict: bool) -> Column:
     return F.try_divide(numerator, denominator)
 
 
-def price_factor() -> Column:
+def price_factor(factor: Column | None = None) -> Column:
     """Conversion factor used for prices: a missing or zero factor counts as 1."""
-    return F.coalesce(F.nullif(F.col("conv_factor"), F.lit(0)), F.lit(1))
+    return F.coalesce(F.nullif(F.col("conv_factor") if factor is None else factor, F.lit(0)), F.lit(1))
 
 
 def raw_price(strict: bool = False) -> Column:
@@ -51,10 +51,14 @@ def raw_price(strict: bool = False) -> Column:
     return F.when(_is_volumetric(), F.round(_divide(F.col("slot2"), F.col("slot1"), strict), 2)).otherwise(audited)
 
 
+def unit_price(factor: Column | None = None, strict: bool = False) -> Column:
+    """A volumetric record's price per standard unit, by its own conversion factor or by ``factor``."""
+    return F.round(_divide(F.col("slot2"), F.col("slot1") * price_factor(factor), strict), 2)
+
+
 def fact_price(strict: bool = False) -> Column:
     audited = F.coalesce(F.col("slot3"), F.lit(0))
-    per_unit = _divide(F.col("slot2"), F.col("slot1") * price_factor(), strict)
-    return F.when(_is_volumetric(), F.round(per_unit, 2)).otherwise(audited)
+    return F.when(_is_volumetric(), unit_price(strict=strict)).otherwise(audited)
 
 
 def regular_price() -> Column:

@@ -9,10 +9,13 @@ returned frame is what a consumer of the table would see.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.functions.measures import store_group
+from pricepanel.functions.measures import AUDIT, store_group
 from pricepanel.functions.radix import convert_radix, tag_node_key
 from pricepanel.operators import (
     benchmarks,
@@ -25,13 +28,14 @@ from pricepanel.operators import (
     quality,
     records,
     samples,
+    stock,
     tags,
 )
 from pricepanel.plans import report
 from pricepanel.plans.request import ReportRequest
 from pricepanel.plans.requests import MONTHLY_ITEM_REQUEST, MONTHLY_TAG_REQUEST, WEEKLY_ITEM_REQUEST, WEEKLY_TAG_REQUEST
 from pricepanel.session import output_folder, run_folder, shared_dir
-from pricepanel.sources import ingest, sinks
+from pricepanel.sources import ingest, jdbc, sinks
 from pricepanel.sources.catalog import PanelCatalog
 
 
@@ -501,3 +505,54 @@ def price_report_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_promise_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every promise of the panel tables (filled columns, unique keys, no repeated rows) with its violations."""
     return promises.promise_violations(_catalog(spark, tables_dir))
+
+
+def conversion_factor_suggestions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The conversion factor that would bring a price back into its benchmark range, where one does."""
+    cat = _catalog(spark, tables_dir)
+    return benchmarks.conversion_factor_suggestions(cat.observations, cat.shops, cat.price_benchmarks, cat.products)
+
+
+def unknown_item_suggestions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For items missing from the product master: the known item that other records of the same code carry."""
+    cat = _catalog(spark, tables_dir)
+    return items.unknown_item_suggestions(cat.observations, cat.products)
+
+
+def item_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weekly period and item: how many shops sell it, their weighted share, and what they are worth to its module."""
+    cat = _catalog(spark, tables_dir)
+    return estimates.item_distribution(_weekly_expanded(cat), cat.products)
+
+
+def brand_market_shares_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weekly period and market: each brand's share of a product module's expanded value."""
+    cat = _catalog(spark, tables_dir)
+    entries = samples.market_entries(cat.shop_markets, cat.markets, "W")
+    return estimates.brand_market_shares(_weekly_expanded(cat), cat.products, items.item_brands(cat.item_attributes), entries)
+
+
+def audit_stock_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audited stock beside what the last stock, purchases and sales lead to expect."""
+    cat = _catalog(spark, tables_dir)
+    audited = cat.observations.where(F.col("record_type") == AUDIT)
+    current = records.apply_record_corrections(records.dedupe_resent_records(audited))
+    return stock.audit_stock_reconciliation(current, periods.period_sequence(cat.calendar))
+
+
+def price_check_whole_assortment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key figures of the weekly report for every product, the item list taken as a table."""
+    request = replace(WEEKLY_ITEM_REQUEST, item_ids=_catalog(spark, tables_dir).products.select("item_id"))
+    return _written_price_checks(spark, tables_dir, request, "price_checks_whole_assortment")
+
+
+def price_report_text_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text columns of every row of the weekly tag report."""
+    return _report_data(spark, tables_dir, WEEKLY_TAG_REQUEST).select(*report.TEXT_COLUMNS)
+
+
+def relational_read_ranges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item ranges that split each large table into parallel reads of similar size."""
+    cat = _catalog(spark, tables_dir)
+    names = ("observations", "item_attributes", "products", "hierarchy")
+    return reduce(DataFrame.unionByName, [jdbc.read_ranges(cat.table(name), name) for name in names])

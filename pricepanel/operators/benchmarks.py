@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricepanel.functions.measures import store_group
+from pricepanel.functions.measures import VOLUMETRIC, fact_price, store_group, unit_price
+from pricepanel.operators.items import registered_factors
 
 ITEM_KEY_TYPE = "_NAN_"
 DIGITS = r"^[0-9]+\z"
@@ -182,3 +183,37 @@ def shop_price_index(records: DataFrame, price_benchmarks: DataFrame) -> DataFra
         "grain", "period_id", "shop_id", "store_group", "records", "matched_records",
         F.exp(F.col("_mean_log")).alias("price_index"),
     )
+
+
+SUGGESTION_COLUMNS = (
+    "grain", "period_id", "shop_id", "item_id", "code_ref", "store_group", "conv_factor",
+    "fact_price", "mean_price", "min_mean_price", "max_mean_price", "suggested_factor", "suggested_price",
+)
+
+
+def conversion_factor_suggestions(observations: DataFrame, shops: DataFrame, price_benchmarks: DataFrame, products: DataFrame) -> DataFrame:
+    """For volumetric records priced outside their range: the conversion factor that brings the price inside.
+
+    The item's registered positive factors and 1 (no conversion) are tried. Of
+    those whose price lies in the range, the one closest to the benchmark mean
+    wins, ties to the smaller factor; prices are compared as exact decimals.
+    Records that no factor explains are left out. An item's factors come as one
+    list, so the search happens within each record and multiplies none.
+    """
+    records = observations.where(F.col("record_type") == VOLUMETRIC).withColumn("exact_price", fact_price())
+    records = priced_records(records.withColumn("fact_price", F.col("exact_price").cast("double")), shops)
+    outside = price_outside_benchmark_range(attach_benchmarks(records, benchmark_ranges(price_benchmarks)))
+    factors = registered_factors(products).where("conv_factor > 0").groupBy("item_id").agg(F.collect_set("conv_factor").alias("factors"))
+    one = F.array(F.lit(1).cast("decimal(10,4)"))
+    low, mean, high = (F.col(c).cast("decimal(38,2)") for c in ("min_mean_price", "mean_price", "max_mean_price"))
+    tried = F.transform(
+        F.array_union(F.coalesce("factors", one), one),
+        lambda f: F.struct(F.abs(unit_price(f) - mean).alias("away"), f.alias("factor"), unit_price(f).alias("price")),
+    )
+    best = F.array_min(F.filter(tried, lambda t: t["price"].between(low, high)))
+    found = outside.join(factors, "item_id", "left").withColumn("best", best).where(F.col("best").isNotNull())
+    return found.withColumns({
+        "conv_factor": F.col("conv_factor").cast("double"),
+        "suggested_factor": F.col("best.factor").cast("double"),
+        "suggested_price": F.col("best.price").cast("double"),
+    }).select(*SUGGESTION_COLUMNS)

@@ -109,3 +109,69 @@ def top_items_by_expanded_value(expanded: DataFrame, products: DataFrame, k: int
     w = Window.partitionBy("period_id", "module_id").orderBy(F.col("expanded_value").desc(), F.col("item_id").asc())
     ranked = per_item.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k).select("period_id", "module_id", "rank", "item_id", "expanded_value")
+
+
+def _cents(column: str) -> F.Column:
+    """Expanded values are whole cents, so their sums can be exact."""
+    return F.col(column).cast("decimal(28,2)")
+
+
+def item_distribution(expanded: DataFrame, products: DataFrame) -> DataFrame:
+    """Per (period, item): selling shops, their weighted share, and their share of the module's value.
+
+    A shop sells an item if a record of it has fact sales above 0. Records are
+    reduced to one row per (period, shop, item) and then to one per (period,
+    shop, module), which is all that selling shops need to meet.
+    """
+    sold = F.coalesce(F.col("fact_sales") > 0, F.lit(False))
+    by_item = with_modules(expanded, products).groupBy("period_id", "shop_id", "module_id", "item_id").agg(
+        F.bool_or(sold).alias("sold"),
+        F.coalesce(F.sum(_cents("expanded_value")), F.lit(0)).alias("value"),
+        F.coalesce(F.max(F.col("weight").cast("decimal(18,4)")), F.lit(0)).alias("weight"),
+    )
+    by_module = by_item.groupBy("period_id", "shop_id", F.col("module_id").alias("m_module_id")).agg(F.sum("value").alias("module_value"))
+    weights = by_item.groupBy("period_id", "shop_id").agg(F.max("weight").alias("weight"))
+    period_totals = weights.groupBy("period_id").agg(F.sum("weight").alias("all_weights"))
+    module_totals = by_module.groupBy("period_id", "m_module_id").agg(F.sum("module_value").alias("all_values"))
+
+    same_module = F.col("module_id").eqNullSafe(F.col("m_module_id"))
+
+    def on(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+        renamed = right.withColumnsRenamed({k: f"r_{k}" for k in keys})
+        equal = [F.col(k) == F.col(f"r_{k}") for k in keys]
+        return left.join(renamed, [*equal, same_module]).drop("m_module_id", *[f"r_{k}" for k in keys])
+
+    selling = on(by_item.where("sold"), by_module, "period_id", "shop_id")
+    items = selling.groupBy("period_id", "item_id", "module_id").agg(
+        F.count(F.lit(1)).alias("shops"), F.sum("weight").alias("weight"), F.sum("module_value").alias("module_value")
+    )
+    with_totals = on(items.join(period_totals, "period_id"), module_totals, "period_id")
+    return with_totals.select(
+        "period_id", "item_id", "shops",
+        F.try_divide(F.col("weight").cast("double"), F.col("all_weights").cast("double")).alias("numeric_distribution"),
+        F.try_divide(F.col("module_value").cast("double"), F.col("all_values").cast("double")).alias("weighted_distribution"),
+    )
+
+
+def brand_market_shares(expanded: DataFrame, products: DataFrame, brands: DataFrame, market_entries: DataFrame) -> DataFrame:
+    """Per (period, market, module, brand): items, expanded value and its share of the module's value there.
+
+    A record counts once in each market of its shop. Records are summed per
+    (period, shop, item) before they are spread over markets, and per item there
+    before items meet their brands. NULL modules and brands are groups of their own.
+    """
+    memberships = market_entries.select("period_id", "shop_id", "market_id").distinct()
+    value = _cents("expanded_value")
+    per_shop = expanded.groupBy("period_id", "shop_id", "item_id").agg(F.sum(value).alias("value"))
+    per_market = per_shop.join(memberships, ["period_id", "shop_id"]).groupBy("period_id", "market_id", "item_id").agg(F.sum("value").alias("value"))
+    per_brand = (
+        with_modules(per_market, products).join(brands, "item_id", "left").groupBy("period_id", "market_id", "module_id", "brand")
+        .agg(F.count(F.lit(1)).alias("items"), F.sum("value").alias("value"))
+    )
+    # A window spans the brands of one module.
+    module = F.sum("value").over(Window.partitionBy("period_id", "market_id", "module_id"))
+    doubles = per_brand.withColumn("module_value", module.cast("double")).withColumn("expanded_value", F.col("value").cast("double"))
+    return doubles.select(
+        "period_id", "market_id", "module_id", "brand", "items", "expanded_value", "module_value",
+        F.try_divide("expanded_value", "module_value").alias("share"),
+    )

@@ -123,3 +123,29 @@ def conversion_factor_mismatch(observations: DataFrame, products: DataFrame) ->
         "grain", "period_id", "shop_id", "item_id", "code_ref",
         F.col("conv_factor").cast("double").alias("conv_factor"), "factors",
     )
+
+
+def unknown_item_suggestions(observations: DataFrame, products: DataFrame) -> DataFrame:
+    """Per unknown item and code: the known item that most records of the same code carry.
+
+    Records are counted per (item, code) first and the vote is held on these
+    counts, so a code that many records share is never gathered whole. Ties go to
+    the smaller item id. A NULL signature matches no other record.
+    """
+    code = ["signature", "code_ref"]
+    counts = observations.groupBy("item_id", *code).agg(F.count(F.lit(1)).alias("records"))
+    known = counts.join(products.select("item_id"), "item_id", "left_semi").where(F.col("signature").isNotNull())
+    votes = known.groupBy(*code).agg(F.min(F.struct((-F.col("records")).alias("fewer"), "item_id")).alias("best"))
+    unknown = counts.join(products.select("item_id"), "item_id", "left_anti")
+    return unknown.join(votes, code, "left").select(
+        "item_id", *code, "records",
+        F.col("best.item_id").alias("suggested_item_id"),
+        F.coalesce(-F.col("best.fewer"), F.lit(0)).cast("long").alias("suggested_records"),
+    )
+
+
+def item_brands(item_attributes: DataFrame, brand_attribute: int = DEFAULT_ATTRIBUTES["brand"]) -> DataFrame:
+    """Per item its brand in lower case without outer white space, the largest in binary order if several; none if empty."""
+    text = F.nullif(F.regexp_replace(F.lower("value_text"), r"(?U)^\s+|\s+$", ""), F.lit(""))
+    brands = item_attributes.where(F.col("attribute_id") == brand_attribute).groupBy("item_id").agg(F.max(text).alias("brand"))
+    return brands.where(F.col("brand").isNotNull())

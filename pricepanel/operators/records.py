@@ -30,6 +30,16 @@ def _same_record(left: DataFrame, right: DataFrame) -> list[F.Column]:
     return [left[c].eqNullSafe(right[f"_s_{c}"]) for c in IDENTITY_COLUMNS]
 
 
+def _latest_of_corrected(records: DataFrame, corrected: F.Column) -> DataFrame:
+    """Only the latest version(s) of each identity with a ``corrected`` row, all rows of others; ``_latest`` tells them apart."""
+    identity = [F.col(c).alias(f"_s_{c}") for c in IDENTITY_COLUMNS]
+    changed = records.where(corrected).select(*identity).distinct()
+    versions = records.join(changed, _same_record(records, changed), "left_semi")
+    latest = versions.select(*identity, "received_at").groupBy(*[f"_s_{c}" for c in IDENTITY_COLUMNS]).agg(F.max("received_at").alias("_latest"))
+    joined = records.join(latest, _same_record(records, latest), "left")
+    return joined.where(F.col("_latest").isNull() | (F.col("received_at") == F.col("_latest")))
+
+
 def apply_record_corrections(records: DataFrame) -> DataFrame:
     """Current state: for a corrected identity keep only its latest version(s); others untouched.
 
@@ -37,12 +47,23 @@ def apply_record_corrections(records: DataFrame) -> DataFrame:
     received_at. Rows tied at the latest arrival are all kept. Only versions of
     corrected identities, a small part of all records, are aggregated.
     """
-    identity = [F.col(c).alias(f"_s_{c}") for c in IDENTITY_COLUMNS]
-    corrected = records.where(F.col("modified_flag") == 1).select(*identity).distinct()
-    versions = records.join(corrected, _same_record(records, corrected), "left_semi")
-    latest = versions.select(*identity, "received_at").groupBy(*[f"_s_{c}" for c in IDENTITY_COLUMNS]).agg(F.max("received_at").alias("_latest"))
-    joined = records.join(latest, _same_record(records, latest), "left")
-    return joined.where(F.col("_latest").isNull() | (F.col("received_at") == F.col("_latest"))).select(*OBSERVATION_COLUMNS)
+    return _latest_of_corrected(records, F.col("modified_flag") == 1).select(*OBSERVATION_COLUMNS)
+
+
+# Marks rows of an identity that was corrected once, though the correction itself has been replaced since.
+CORRECTED = "corrected"
+
+
+def merge_current_records(current: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Current records, marked with ``corrected``, after ``arrived`` records came in.
+
+    Merging arrivals in any portions and order gives the same rows as
+    :func:`apply_record_corrections` over all distinct records at once.
+    """
+    flagged = arrived.withColumn(CORRECTED, F.coalesce(F.col("modified_flag") == 1, F.lit(False)))
+    columns = [*OBSERVATION_COLUMNS, CORRECTED]
+    merged = _latest_of_corrected(current.select(columns).unionByName(flagged.select(columns)), F.col(CORRECTED))
+    return merged.select(*OBSERVATION_COLUMNS, F.col("_latest").isNotNull().alias(CORRECTED)).dropDuplicates()
 
 
 def corrected_partitions(records: DataFrame) -> DataFrame:

@@ -87,9 +87,11 @@ def tag_mapping(
 
 
 def item_mode_mapping(spark: SparkSession, item_ids: Sequence[int] | DataFrame) -> DataFrame:
-    """Tag mapping for an explicit item list: one placeholder row per distinct item."""
+    """Tag mapping for an explicit item list: one placeholder row per distinct item; NULL ids are ignored."""
     if isinstance(item_ids, DataFrame):
-        items = item_ids.select(F.col("item_id").cast("long"))
+        items = item_ids.select(F.col("item_id").cast("long")).where(F.col("item_id").isNotNull())
+        if items.isEmpty():
+            raise ValueError("the item table is empty")
     else:
         if not item_ids:
             raise ValueError("the item list is empty")

@@ -55,6 +55,14 @@ PRICE_CHECK_COLUMNS = (
 )
 
 
+TEXT_COLUMNS = (
+    "period_label", "period_id", "channel", "retailer", "store_group", "shop_id", "area", "markets", "shop_status", "samples",
+    "record_type", "signature", "description_suffix", "code_group", "code_ref", "description", "supergroup_name", "module_name",
+    "tags", "item_id", "item_type", "item_name", "pnu", "wtu", "piece", "brand", "packaging", "comments", "code_group_match",
+    "code_suffix", "factors",
+)
+
+
 @dataclass
 class ReportOutputs:
     """The two outputs of a report run."""

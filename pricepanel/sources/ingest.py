@@ -17,6 +17,7 @@ from pricepanel.operators.records import apply_record_corrections, corrected_par
 from pricepanel.sources import sinks
 from pricepanel.sources.catalog import check_schema
 from pricepanel.sources.schemas import OBSERVATION_COLUMNS, OBSERVATIONS
+from pricepanel.sources.versions import PublishedTable
 
 PARTITION_COLUMNS = ("grain", "period_id")
 
@@ -27,7 +28,10 @@ def write_records(df: DataFrame, path: str) -> str:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read the partitioned record table back with its declared column types and order."""
+    """Read the partitioned record table, published in versions or not, with its declared column types and order."""
+    published = PublishedTable(spark, path)
+    if published.numbers():
+        return published.read().select(*OBSERVATION_COLUMNS)
     return spark.read.schema(OBSERVATIONS).parquet(path).select(*OBSERVATION_COLUMNS)
 
 

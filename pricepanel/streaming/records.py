@@ -4,21 +4,26 @@ Shop records land as Parquet files with the declared record schema. Each job
 reads the landing folder as a file stream in arrival order and keeps its
 progress in a checkpoint folder, so a stopped job resumes where it stopped:
 
-* ingestion appends valid records to the table partitioned by grain and
-  period, and quarantined ones to a side table, through file sinks whose
-  commit log makes every micro-batch land exactly once;
+* ingestion appends valid records to the published table partitioned by grain
+  and period, and quarantined ones to a side table through a file sink;
+* current records are kept in a published table into which each micro-batch
+  is merged, so re-sent copies and corrections take effect as they arrive;
 * channel totals keep running counts and sums per (grain, period, channel)
   in checkpointed state and rewrite the small totals table on every batch,
   so a replayed batch rewrites the same content;
 * late alerts append every record that arrives more than 28 days after its
   period ended, exactly once.
 
+Both published tables note the last micro-batch they hold together with its
+rows, so a batch that is replayed after a stop lands exactly once.
+
 No watermark drops anything: late records are accepted and update their
 period, as a panel must count them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +32,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricepanel.functions.measures import fact_sales, value
 from pricepanel.operators.observations import known_records
+from pricepanel.operators.records import CORRECTED, merge_current_records
 from pricepanel.operators.quality import LATE_AFTER_DAYS, with_delay
 from pricepanel.sources import sinks
-from pricepanel.sources.ingest import PARTITION_COLUMNS, classify_records
+from pricepanel.sources.ingest import PARTITION_COLUMNS, classify_records, partition_filter
 from pricepanel.sources.schemas import OBSERVATION_COLUMNS, OBSERVATIONS
+from pricepanel.sources.versions import PublishedTable
 
+# Tells from its partition values whether an old partition stays as it is.
+Keep = Callable[[dict[str, str]], bool]
 ALERT_COLUMNS = ("grain", "period_id", "shop_id", "item_id", "code_ref", "record_type", "received_at", "delay_days")
 
 
@@ -81,14 +90,65 @@ def start_observation_ingest(
     then an exactly matching shop id. Calendar and shops are static tables
     joined to every micro-batch.
     """
-    classified = classify_records(record_stream(spark, landing_dir, max_files_per_trigger), calendar, shops)
+    def append(batch: DataFrame) -> tuple[DataFrame, Keep]:
+        return batch, lambda partition: True
+
+    stream = record_stream(spark, landing_dir, max_files_per_trigger)
+    return _start_ingest(stream, calendar, shops, append, records_path, quarantine_path, checkpoint_dir, available_now)
+
+
+def start_current_records(
+    spark: SparkSession,
+    landing_dir: str,
+    calendar: DataFrame,
+    shops: DataFrame,
+    records_path: str,
+    quarantine_path: str,
+    checkpoint_dir: str,
+    *,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> IngestStreams:
+    """Keep one table of current records: copies stand once, corrections replace what they correct.
+
+    Checks and quarantine are those of :func:`start_observation_ingest`. A
+    micro-batch rewrites only the periods that it brings records for.
+    """
+    table = PublishedTable(spark, records_path)
+
+    def merge(batch: DataFrame) -> tuple[DataFrame, Keep]:
+        # Bounded by the calendar.
+        touched = sorted((r["grain"], r["period_id"]) for r in batch.select(*PARTITION_COLUMNS).distinct().collect())
+        before = table.read().where(partition_filter(touched)) if table.numbers() else batch.limit(0).withColumn(CORRECTED, F.lit(False))
+        return merge_current_records(before, batch), lambda p: (p["grain"], int(p["period_id"])) not in touched
+
+    stream = record_stream(spark, landing_dir, max_files_per_trigger)
+    return _start_ingest(stream, calendar, shops, merge, records_path, quarantine_path, checkpoint_dir, available_now)
+
+
+def _start_ingest(
+    stream: DataFrame, calendar: DataFrame, shops: DataFrame, step: Callable[[DataFrame], tuple[DataFrame, Keep]],
+    records_path: str, quarantine_path: str, checkpoint_dir: str, available_now: bool,
+) -> IngestStreams:
+    """``step`` turns a batch of valid records into new partitions and tells which old ones stay."""
+    table = PublishedTable(stream.sparkSession, records_path)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        before = table.current()
+        if before and before.notes["batch"] >= batch_id:
+            return
+        batch.persist()
+        try:
+            rows, keep = step(batch)
+            table.publish(rows, PARTITION_COLUMNS, keep=keep, notes={"batch": batch_id})
+        finally:
+            batch.unpersist()
+
+    classified = classify_records(stream, calendar, shops)
     valid = (
         classified.where(F.col("reason").isNull())
         .select(*OBSERVATION_COLUMNS)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy(*PARTITION_COLUMNS)
-        .option("path", records_path)
+        .writeStream.foreachBatch(land)
         .option("checkpointLocation", f"{checkpoint_dir}/records")
     )
     rejected = (
@@ -102,6 +162,21 @@ def start_observation_ingest(
     return IngestStreams(_run(valid, available_now), _run(rejected, available_now))
 
 
+def compact_records(spark: SparkSession, records_path: str) -> None:
+    """Rewrite a streamed record table with few files per period, each holding a narrow range of items.
+
+    Parquet keeps the lowest and highest item of every row group, so reading few
+    items skips most of the table. The rows stay the same, and the stream goes on
+    from where it was; it must not run meanwhile, or one of the two fails.
+    """
+    table = PublishedTable(spark, records_path)
+    current = table.current()
+    if current is None:
+        return
+    rows = table.read(current).repartitionByRange(*PARTITION_COLUMNS, "item_id").sortWithinPartitions(*PARTITION_COLUMNS, "item_id")
+    table.publish(rows, PARTITION_COLUMNS, notes=current.notes, clustered=True)
+
+
 def channel_totals(records: DataFrame, shops: DataFrame) -> DataFrame:
     """Record count, fact sales and value per (grain, period, channel) of known records and shops."""
     rows = known_records(records).join(shops.select("shop_id", "channel"), "shop_id", "inner")
