@@ -31,7 +31,7 @@ _SPACE = 32
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     """For each Unicode code point, itself if it is a letter, else a space."""
-    return np.array([c if chr(c).isalpha() else _SPACE for c in range(0x110000)], dtype=np.uint32)
+    return np.fromiter((c if chr(c).isalpha() else _SPACE for c in range(0x110000)), dtype=np.uint32, count=0x110000)
 
 
 def ngram_counts(text: str | None) -> np.ndarray | None:

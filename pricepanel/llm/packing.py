@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pricepanel.llm.scratch import small_batches
+
 TIERS = (2048, 1024, 512, 256)
 STEP_TOKENS = 65_536
 # Tokens packed together; what they leave over joins the next ones of the task.
@@ -195,6 +197,7 @@ def pack_documents(
     packed each for itself, and other columns are not read. An empty table
     gives no rows.
     """
+    small_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     end = np.array([end_id], dtype="<u4").tobytes()
 

@@ -16,6 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pricepanel.session import run_folder
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """From now on Python workers get about 4 MB of rows at a time.
+
+    A batch exists several times over while it is handed over and worked on, and
+    long texts would otherwise make it many times larger.
+    """
+    spark.conf.set(BATCH_BYTES, str(4 << 20))
+    spark.conf.set(BATCH_ROWS, "2000")
 
 
 @contextmanager
@@ -34,6 +46,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
+        small_batches(spark)
         self.folder = run_folder(spark, name)
         self._number = itertools.count()
         self._paths: dict[int, str] = {}

@@ -102,4 +102,6 @@ def word_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[WordSlice]:
             closes[-1] = inside[-1]
         start = np.flatnonzero(opens)
         yield WordSlice(row, part, start, np.flatnonzero(closes), np.searchsorted(start, bounds))
+        if len(part) > 2 * SLICE_BYTES:  # tables as long as a very long text are not kept for the next one
+            _powers.cache_clear()
         row = after

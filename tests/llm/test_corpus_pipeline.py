@@ -44,3 +44,22 @@ def test_repeated_passages_are_cut_once_per_row(stage):
 def test_benchmark_copies_go_whatever_their_id(stage):
     leak, a = some_words(1, 12), some_words(2)
     assert stage("benchmark copies", [(None, leak), (None, a), (3, leak), (3, a)]) == [(3, a), (None, a)]
+
+
+def test_all_stages_over_documents_with_missing_and_repeated_ids(spark, tmp_path):
+    """Made-up documents: copies, a benchmark passage, a shared passage, letterless and empty texts."""
+    shared, own = some_words(5, 30), [some_words(10 + i) for i in range(6)]
+    rows = [(1, own[0]), (1, own[1]), (2, own[0]), (None, own[2]), (None, own[2]), (3, f"{own[3]} {shared}"), (4, f"{shared} {own[4]}"),
+            (5, f"{own[5]} {some_words(1, 12)}"), (6, "123"), (7, None), (8, "")]
+    spark.createDataFrame([("1", some_words(1, 12))], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = pipeline.run(spark, str(tmp_path)).collect()
+    documents = {(p.doc_id, p.doc_tokens) for p in pieces}
+    assert sorted((i for i, _ in documents), key=str) == [1, 1, 3, 4, None]
+    assert sum(p.length for p in pieces) == sum(n for _, n in documents)
+
+
+def test_empty_documents_pass_all_stages(spark, tmp_path):
+    spark.createDataFrame([], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    assert pipeline.run(spark, str(tmp_path)).collect() == []
