@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel.llm.rowkeys import KEY, with_text_keys
 from pricepanel.llm.scratch import Scratch
 
 RUN_WORDS = 5
@@ -80,9 +81,9 @@ def benchmark_hits(
     item if it is shorter. ``n_hit`` counts the document's words inside any
     occurrence of a window, and ``items`` lists the items concerned, sorted as
     strings. Null and empty texts have no words; items without words match
-    nothing, and an item without an id hits words but is not listed. Rows that
-    repeat an id share its hits; a row without an id has none. Other columns
-    are not read. An empty table gives no rows.
+    nothing, and an item without an id hits words but is not listed. Each row is
+    judged by its own text, so ids may be missing or repeated. Other columns are
+    not read. An empty table gives no rows.
     """
     scratch = Scratch(docs.sparkSession, "decontaminate")
     items = scratch.save(
@@ -93,11 +94,12 @@ def benchmark_hits(
     lengths = sorted(r["window"] for r in items.select("window").distinct().collect()) or [window]
     shape = {n: (min(RUN_WORDS, n), n - min(RUN_WORDS, n) + 1) for n in lengths}
 
-    prints = docs.select(F.col(id_col).alias("id"), _once(words(F.col(text_col)), lambda tokens: F.struct(
+    docs = with_text_keys(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))).withColumnsRenamed({"id": "name", KEY: "id"})
+    prints = docs.select("name", "id", _once(words(F.col("text")), lambda tokens: F.struct(
         F.size(tokens).cast("long").alias("n_words"),
         *[_smallest(_runs(tokens, run), wide).alias(f"prints_{n}") for n, (run, wide) in shape.items()],
     )).alias("p"))
-    prints = scratch.save(prints.select("id", "p.*"), "prints")
+    prints = scratch.save(prints.select("name", "id", "p.*"), "prints")
 
     found = []
     for n, (run, wide) in shape.items():
@@ -114,7 +116,7 @@ def benchmark_hits(
             prints.select("id", F.explode(f"prints_{n}").alias("run")).join(keys, "run", "left_semi").select("id").distinct(), "suspects"
         )
         places = (
-            docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(suspects, "id", "left_semi")
+            docs.join(suspects, "id", "left_semi")
             .select("id", words(F.col("text")).alias("tokens"))
             .select("id", "tokens", F.posexplode(_runs(F.col("tokens"), run)).alias("at", "run"))
             .join(contexts, "run")
@@ -136,6 +138,6 @@ def benchmark_hits(
         "hits",
     )
     return prints.join(hits, "id", "left").select(
-        F.col("id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+        F.col("name").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
     )

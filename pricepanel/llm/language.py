@@ -7,7 +7,8 @@ most weights at exactly zero. A temperature, fitted on rows the weights have
 not seen, then turns its scores into honest probabilities.
 
 Document frequencies cover every training row. The weights are fitted on at
-most ``rows_per_language`` rows of each language, chosen by a hash of their id.
+most ``rows_per_language`` rows of each language and ``most_rows`` in all, chosen
+by a hash of their id, so Spark's driver holds a bounded number of them.
 """
 
 from __future__ import annotations
@@ -126,7 +127,7 @@ def _sparse_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def train_language_model(
-    labelled: DataFrame, rows_per_language: int = 1500, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+    labelled: DataFrame, rows_per_language: int = 1500, most_rows: int = 12_000, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
 ) -> LanguageModel:
     """A model of the languages in ``labelled``; rows without a language or without a letter are ignored.
 
@@ -142,8 +143,9 @@ def train_language_model(
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not total or not sizes:
         return LanguageModel([], idf, np.zeros((BUCKETS, 0)))
+    rows_per_language = min(rows_per_language, max(1, most_rows // len(sizes)))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, rows_per_language / n))])[F.col("lang")]
-    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / float(1 << 20)
+    draw = F.xxhash64("id") / float(1 << 64) + 0.5  # from 0 to 1
     sample = rows.where(draw < share).mapInArrow(_sparse_counts, "id string, lang string, buckets binary, counts binary").toPandas()
     sample = sample.sort_values("id", key=lambda ids: ids.map(lambda i: hash_order(i))).reset_index(drop=True)
     languages = sorted(set(sample["lang"]))

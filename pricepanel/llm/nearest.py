@@ -1,14 +1,12 @@
 """Exact nearest-vector search by a Voronoi join.
 
-Queries and data are grouped by their closest pivot. A few numbers per group
-(its size and radius, and the k-th best score its queries are sure to reach)
-tell which data groups can hold a result for which query groups. Only those
-meet, in blocks that fit in memory, and are compared exactly; every block's
-best rows are then merged.
+Data vectors are grouped by their closest pivot. The groups' radii, and the k-th
+best score that a query is sure to reach among the pivots, tell which groups can
+hold a result for it. Each query is sent to those groups only, while the data
+stays in blocks that fit in memory; every block's best rows are then merged.
 
 The score is the integer inner product of the vectors' components in steps of
-1/256. For query q and data x with pivots p and c it is at most
-<p,c> + |p| |x-c| + |c| |q-p| + |q-p| |x-c|.
+1/256. For a query q and data x with pivot c it is at most <q,c> + |q| |x-c|.
 """
 
 from __future__ import annotations
@@ -25,7 +23,7 @@ from pricepanel.llm.scratch import Scratch
 
 PIVOTS = 64
 DATA_BLOCK = 16_384
-QUERY_BLOCK = 2_048
+QUERY_BLOCK = 16_384
 STEPS = 256
 
 
@@ -63,15 +61,24 @@ def _assign(pivots: np.ndarray, pivot_ids: np.ndarray, k: int):
     return run
 
 
-def _meetings(pivots: np.ndarray, data: pd.DataFrame, queries: pd.DataFrame) -> list[tuple[int, int]]:
-    """The ``(query cell, data cell)`` pairs that can hold a result; one row per cell on either side."""
-    norm, inner, out = np.linalg.norm(pivots, axis=1), pivots @ pivots.T, []
-    for q in queries.itertuples():
-        for d in data.itertuples():
-            most = inner[q.cell, d.cell] + norm[q.cell] * d.radius + norm[d.cell] * q.radius + q.radius * d.radius
-            if most * (1 + 1e-9) + 1e-6 >= q.sure:
-                out.append((int(q.cell), int(d.cell)))
-    return out
+def groups_to_search(queries: np.ndarray, pivots: np.ndarray, radius: np.ndarray, sure: np.ndarray) -> np.ndarray:
+    """For each query and group, whether the group can hold one of its best scores; an empty group has radius -1."""
+    most = queries @ pivots.T + np.linalg.norm(queries, axis=1)[:, None] * radius
+    return (most * (1 + np.sign(most) * 1e-9) + 1e-6 >= sure[:, None]) & (radius >= 0)
+
+
+def _send(pivots: np.ndarray, radius: np.ndarray):
+    """Each query with the groups it has to meet."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                meets = groups_to_search(_matrix(batch.column("vector")), pivots, radius, batch.column("sure").to_numpy())
+                ends = np.concatenate([[0], np.cumsum(meets.sum(1))]).astype(np.int32)
+                cells = pa.ListArray.from_arrays(ends, np.nonzero(meets)[1].astype(np.int32))
+                yield pa.record_batch([batch.column("id"), batch.column("vector"), cells], ["id", "vector", "cells"])
+
+    return run
 
 
 def _solve(k: int):
@@ -123,30 +130,26 @@ def nearest(
         rows.mapInArrow(_assign(points, chosen["id"].to_numpy(), k), "id bigint, query boolean, vector array<bigint>, cell int, away double, sure double"),
         "cells",
     )
-    # At most one row per pivot each.
-    data = cells.groupBy("cell").agg(F.max("away").alias("radius"), F.count("*").alias("n")).toPandas()
-    asked = cells.where("query").groupBy("cell").agg(F.max("away").alias("radius"), F.min("sure").alias("sure"), F.count("*").alias("n")).toPandas()
-    meetings = vectors.sparkSession.createDataFrame(_meetings(points, data, asked) or [(-1, -1)], "query_cell int, data_cell int")
-
-    def blocks(sizes: pd.DataFrame, size: int) -> Column:
-        return F.create_map(*[F.lit(v) for r in sizes.itertuples() for v in (int(r.cell), -(-int(r.n) // size))])[F.col("cell")]
-
-    data_blocks, query_blocks = blocks(data, data_block), blocks(asked, query_block) if len(asked) else F.lit(1)
-
-    def own(count: Column, seed: int) -> Column:
-        return F.pmod(F.xxhash64("id", F.lit(seed)), count).cast("int")
-
-    pairs = meetings.withColumn("cell", F.col("data_cell")).withColumn("data_blocks", data_blocks)
-    pairs = pairs.withColumn("cell", F.col("query_cell")).withColumn("query_blocks", query_blocks).drop("cell")
-    place = ["query_cell", "query_block", "data_cell", "data_block"]
-    columns = [F.col(c).alias(c) for c in (*place, "id", "vector")]  # new columns, as both sides come from one table
+    # At most one row per pivot.
+    groups = cells.groupBy("cell").agg(F.max("away").alias("radius"), F.count("*").alias("n")).toPandas()
+    radius = np.full(len(points), -1.0)
+    radius[groups["cell"]] = groups["radius"]
+    query_blocks = -(-cells.where("query").count() // query_block) or 1
+    blocks = F.create_map(*[F.lit(v) for r in groups.itertuples() for v in (int(r.cell), -(-int(r.n) // data_block))])
+
+    def own(count: Column | int, seed: int) -> Column:
+        return F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(count) if isinstance(count, int) else count).cast("int")
+
+    # A data row moves once per block of queries, a query once per block of each group that it has to meet.
+    place = ["cell", "data_block", "query_block"]
     left = (
-        cells.where("query").withColumn("query_block", own(query_blocks, 1)).join(F.broadcast(pairs), F.col("cell") == F.col("query_cell"))
-        .withColumn("data_block", F.explode(F.sequence(F.lit(0), F.col("data_blocks") - 1))).select(*columns)
+        cells.where("query").select("id", "vector", "sure").mapInArrow(_send(points, radius), "id bigint, vector array<bigint>, cells array<int>")
+        .withColumn("query_block", own(query_blocks, 1)).select("id", "vector", "query_block", F.explode("cells").alias("cell"))
+        .withColumn("data_block", F.explode(F.sequence(F.lit(0), blocks[F.col("cell")] - 1))).select(*place, "id", "vector")
     )
     right = (
-        cells.withColumn("data_block", own(data_blocks, 2)).join(F.broadcast(pairs), F.col("cell") == F.col("data_cell"))
-        .withColumn("query_block", F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1))).select(*columns)
+        cells.withColumn("data_block", own(blocks[F.col("cell")], 2)).withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
+        .select(*[F.col(c).alias(c) for c in (*place, "id", "vector")])  # new columns, as both sides come from one table
     )
     found = left.groupBy(*place).cogroup(right.groupBy(*place)).applyInPandas(_solve(k), "query_id bigint, vec_id bigint, score bigint")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -32,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel.llm.rowkeys import KEY, id_of, with_text_keys
 from pricepanel.llm.scratch import Scratch
 from pricepanel.llm.words import WordSlice, run_hashes, word_slices
 
@@ -185,15 +186,17 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, id_col: str = "doc_id",
 
     Null and empty texts have no words and an empty ``kept_text``. Rows that
     repeat an id with the same text are one document, so they don't count as
-    each other's source. A row without an id keeps its whole text and is no
+    each other's source; different texts under one id are different documents,
+    in a fixed order. A row without an id keeps its whole text and is no
     source. Other columns are not read. An empty table gives no rows.
     """
     if min_words < 2:
         raise ValueError("a passage has at least two words")
     scratch = Scratch(docs.sparkSession, "repeats")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    named = rows.where("id is not null and text is not null")
-    kind = rows.schema["id"].dataType.simpleString()
+    keyed = with_text_keys(rows).select(F.col("id").alias("name"), F.when(F.col("id").isNotNull(), F.col(KEY)).alias("id"), "text")
+    named = keyed.where("id is not null and text is not null").select("id", "text")
+    kind, id_kind = named.schema["id"].dataType.simpleString(), rows.schema["id"].dataType
 
     anchors = scratch.save(named.mapInArrow(_anchors(min_words), f"id {kind}, start int, run bigint"), "anchors")
     repeated = scratch.save(anchors.groupBy("run").count().where("count > 1").select("run"), "repeated")
@@ -218,11 +221,13 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, id_col: str = "doc_id",
         "factors",
     )
     scratch.drop(passages, earliest)
-    return (
-        rows.join(factors, "id", "left")
-        .mapInArrow(_keep, f"id {kind}, n_words bigint, n_removed bigint, kept_text string, {_field(factors)}")
+    kept = (
+        keyed.join(factors, "id", "left").select(F.col("name").alias("id"), "text", "factors")
+        .mapInArrow(_keep, f"id {id_kind.simpleString()}, n_words bigint, n_removed bigint, kept_text string, {_field(factors)}")
         .withColumnRenamed("id", id_col)
     )
+    source = lambda f: id_of(f["source"], named.schema["id"].dataType, id_kind).alias("source")
+    return kept.withColumn("factors", F.transform("factors", lambda f: F.struct(f["start"].alias("start"), f["words"].alias("words"), source(f), f["source_start"].alias("source_start"))))
 
 
 def _field(factors: DataFrame) -> str:

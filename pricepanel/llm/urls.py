@@ -64,14 +64,31 @@ def _resolved(link: Column, url: Column) -> Column:
     return F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link).when((link != "") & (origin != ""), _without_dots(whole))
 
 
+# Characters that structure an address, as HTML may spell them in an attribute; the ampersand comes last.
+_ENTITIES = ((":", "#58|#x3a|colon"), ("/", "#47|#x2f|sol"), ("?", "#63|#x3f|quest"), ("#", "#35|#x23|num"), ("=", "#61|#x3d|equals"), ("&", "#38|#x26|amp"))
+
+
+def _decoded(link: Column) -> Column:
+    """An attribute's text with those of its character references replaced."""
+    for char, names in _ENTITIES:
+        link = F.regexp_replace(link, f"(?i)&({names});", char)
+    return link
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``(a, b)``: each url with its redirect target, its canonical link and its canonical form."""
+    """``(a, b, address)``: each url with its redirect target, its canonical link and its canonical form.
+
+    ``address`` is the target as it was written, so that rules can judge it even if it was never crawled.
+    """
     url = F.col("url")
     found = pages.where(F.col(url_col).isNotNull()).select(
         F.col(url_col).alias("url"), F.regexp_extract(html_col, _CANONICAL, 1).alias("canonical"), F.regexp_extract(html_col, _REFRESH, 1).alias("refresh")
     )
-    targets = [canonical_form(url), *[canonical_form(_resolved(F.col(c), url)) for c in ("canonical", "refresh")]]
-    return found.select(F.concat(F.lit("url:"), url).alias("a"), F.explode(F.array_compact(F.array(*targets))).alias("b"))
+    targets = [F.struct(canonical_form(url).alias("b"), F.lit(None).cast("string").alias("address"))]
+    for column in ("canonical", "refresh"):
+        address = _resolved(_decoded(F.col(column)), url)
+        targets.append(F.struct(canonical_form(address).alias("b"), address.alias("address")))
+    return found.select(F.concat(F.lit("url:"), url).alias("a"), F.explode(F.array(*targets)).alias("t")).select("a", "t.*").where("b is not null")
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
@@ -81,13 +98,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, id_col: str
     ``links`` comes from :func:`page_links`, with more redirects if there are
     any. The longest fitting rule decides; of equal ones, an allowing one. A
     url that none fits is blocked if an alias is blocked by a rule and none is
-    allowed by one, and allowed otherwise. A null url has no aliases. Repeated
+    allowed by one, and allowed otherwise; link targets count as aliases whether
+    they are in ``pages`` or not. A null url has no aliases. Repeated
     rows are judged alike, and other columns are not read. An empty table gives
     no rows.
     """
     scratch = Scratch(pages.sparkSession, "urls")
     host, path = host_and_path(F.col("url"))
-    urls = scratch.save(pages.select(F.col(url_col).alias("url")).dropna().distinct().select("url", host.alias("host"), path.alias("path")), "urls")
+    known = pages.select(F.col(url_col).alias("url"))
+    if "address" in links.columns:
+        links = scratch.save(links, "links")
+        linked = scratch.save(links.where("address is not null").select("b", F.col("address").alias("url")).distinct(), "linked")
+        links = links.select("a", "b").unionByName(linked.select(F.concat(F.lit("url:"), "url").alias("a"), "b"))
+        known = known.unionByName(linked.select("url"))
+    urls = scratch.save(known.dropna().distinct().select("url", host.alias("host"), path.alias("path")), "urls")
     labels = F.split("host", r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     listed = rules.select(F.col("host").alias("rule_host"), F.coalesce("path", F.lit("")).alias("rule_path"), F.col("verdict").alias("ruled"))

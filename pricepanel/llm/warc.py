@@ -46,11 +46,11 @@ def _gzip(data: bytes) -> bytes:
     return packer.compress(data) + packer.flush()
 
 
-def format_record(name: str, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
+def format_record(name: str | None, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
     """One gzip member with the record of a page, or its revisit record."""
     block = _HTTP if refers_to is not None else _HTTP + payload
     head = [
-        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: {_NAME.format(name)}", f"WARC-Date: {date}",
+        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: {_NAME.format(name or '')}", f"WARC-Date: {date}",
         f"WARC-Payload-Digest: {_digest(payload)}", f"X-Payload-Length: {len(payload)}", "Content-Type: application/http;msgtype=response",
         f"Content-Length: {len(block)}",
     ]
@@ -87,7 +87,8 @@ def write_archives(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with
     the largest id is a response and the others revisit it. A null page has an
-    empty payload, a null url no target. Other columns are not read.
+    empty payload, a null url no target, and a null id an empty record name,
+    which is read back as null. Rows that repeat that id are responses too. Other columns are not read.
     """
     scratch = Scratch(pages.sparkSession, "archive-index")
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html")).withColumn(
@@ -97,7 +98,7 @@ def write_archives(
         rows.where("digest is not null").groupBy("digest").agg(F.max("id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"),
         "originals",
     )
-    refers_to = F.when(F.col("original") != F.col("id"), F.col("original").cast("string"))
+    refers_to = F.when(~F.col("original").eqNullSafe(F.col("id")), F.col("original").cast("string"))
     records = rows.join(originals, "digest", "left").select(F.col("id").cast("string").alias("name"), "url", "html", refers_to.alias("refers_to"))
     records.mapInArrow(_write_members(date), "value string").write.option("lineSep", "\0").text(path)
 
@@ -216,7 +217,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kinds = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.binary(), pa.bool_()]
 
     def named(text: str | None) -> str | None:
-        return text and re.sub(r"^<(urn:record:)?|>$", "", text)
+        return re.sub(r"^<(urn:record:)?|>$", "", text) or None if text else None
 
     def row(archive: str, r: Record) -> tuple:
         size = r.headers.get("x-payload-length", "") if r.payload is None else str(len(r.payload))
