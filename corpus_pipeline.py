@@ -29,14 +29,15 @@ ROW = "row_key"
 def _keyed(docs: DataFrame, name: str) -> DataFrame:
     """``docs`` with a unique ``row_key`` in the order of their ids.
 
-    Ids that are all there and unique are the keys themselves. Otherwise the
-    rows are sorted, those without an id last, and stored with their keys; the
-    text's hash spreads rows that share an id.
+    Ids that are all there and unique are the keys themselves. Otherwise the key
+    is the id, followed by the row's number in its last 19 digits; rows without
+    an id come last. Such rows are stored with their keys, which needs no sort.
     """
     if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
         return docs.withColumn(ROW, F.col("doc_id"))
-    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
-    return Scratch(docs.sparkSession, name).save(ordered.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+    after_all = F.lit(str(1 << 63)).cast("decimal(19,0)")
+    key = F.coalesce(F.col("doc_id").cast("decimal(19,0)"), after_all) * F.lit(str(10**19)).cast("decimal(20,0)") + F.monotonically_increasing_id()
+    return Scratch(docs.sparkSession, name).save(docs.withColumn(ROW, key.cast("decimal(38,0)")), "rows")
 
 
 def _without(rows: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
