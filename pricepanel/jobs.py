@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.functions.measures import AUDIT, store_group
+from pricepanel.functions.measures import AUDIT, VOLUMETRIC, store_group
 from pricepanel.functions.radix import convert_radix, tag_node_key
 from pricepanel.operators import (
     benchmarks,
@@ -23,8 +23,10 @@ from pricepanel.operators import (
     items,
     observations,
     outliers,
+    overview,
     periods,
     promises,
+    promotions,
     quality,
     records,
     samples,
@@ -556,3 +558,22 @@ def relational_read_ranges_job(spark: SparkSession, tables_dir: str) -> DataFram
     cat = _catalog(spark, tables_dir)
     names = ("observations", "item_attributes", "products", "hierarchy")
     return reduce(DataFrame.unionByName, [jdbc.read_ranges(cat.table(name), name) for name in names])
+
+
+def promotion_effects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item and channel: depth of weekly price promotions and how much more is sold during them."""
+    cat = _catalog(spark, tables_dir)
+    weekly = cat.observations.where((F.col("grain") == "W") & (F.col("record_type") == VOLUMETRIC))
+    return promotions.promotion_effects(records.apply_record_corrections(records.dedupe_resent_records(weekly)), cat.shops)
+
+
+def tag_price_check_overview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hierarchy tag: prices of the last 12 weeks outside their benchmark range, and what they are worth."""
+    cat, req = _catalog(spark, tables_dir), WEEKLY_TAG_REQUEST
+    wanted = periods.period_ids(periods.last_periods(cat.calendar, req.grain, req.period_to, req.periods_back))
+    recent = cat.observations.where((F.col("grain") == "W") & F.col("period_id").isin(wanted or [-1]))
+    priced = benchmarks.priced_records(observations.observation_measures(recent), cat.shops)
+    weighted = estimates.attach_sample_weights(priced.join(cat.shops.select("shop_id", "shop_weight"), "shop_id"), _weekly_profile(cat))
+    checks = overview.item_price_checks(estimates.with_expansion(weighted), cat.price_benchmarks)
+    node_tags = tags.node_tags(cat.hierarchy).where(F.col("tag").isNotNull()).select("tag")
+    return overview.tag_price_check_overview(cat.hierarchy, node_tags, checks)

@@ -51,11 +51,13 @@ def with_node_keys(tags: DataFrame, alphabet: str = DEFAULT_ALPHABET) -> DataFra
     return tags.withColumn("node_key", tag_node_key(F.col("tag"), alphabet))
 
 
-def hierarchy_nodes(hierarchy: DataFrame, hierarchy_ids: Sequence[int]) -> DataFrame:
-    """Rows of the listed hierarchies with the node id as integer text."""
-    if not hierarchy_ids:
-        raise ValueError("the hierarchy list is empty")
-    return hierarchy.where(F.col("hierarchy_id").isin([int(h) for h in hierarchy_ids])).select(
+def hierarchy_nodes(hierarchy: DataFrame, hierarchy_ids: Sequence[int] | None) -> DataFrame:
+    """Rows of the listed hierarchies, or of all, with the node id as integer text."""
+    if hierarchy_ids is not None:
+        if not hierarchy_ids:
+            raise ValueError("the hierarchy list is empty")
+        hierarchy = hierarchy.where(F.col("hierarchy_id").isin([int(h) for h in hierarchy_ids]))
+    return hierarchy.select(
         "hierarchy_id", F.col("node_id").cast("string").alias("node_id"), "item_id"
     )
 
@@ -63,7 +65,7 @@ def hierarchy_nodes(hierarchy: DataFrame, hierarchy_ids: Sequence[int]) -> DataF
 def tag_mapping(
     hierarchy: DataFrame,
     tags: DataFrame,
-    hierarchy_ids: Sequence[int],
+    hierarchy_ids: Sequence[int] | None,
     alphabet: str = DEFAULT_ALPHABET,
     node_keys: Sequence[str] | None = None,
 ) -> DataFrame:

@@ -1,19 +1,19 @@
 """Incremental report refresh: recompute only periods whose records changed.
 
-Each grain has its own folder with the two outputs and ``state/``: the request
-the report was built for and, for each period, the number of its records and a
-sum of their hashes. A refresh compares these with the records as they are
-now, so it notices records that came late, were corrected or went away,
-whatever arrival time they carry. Changed periods are built anew, unchanged
-ones are carried over, and periods that the request no longer covers leave the
-report. Another request builds everything.
+Each grain has its own folder with the two outputs. The data is a published
+table, and with each version it notes the request that the report was built for
+and, for each period, the number of its records and a sum of their hashes. A
+refresh compares these with the records as they are now, so it notices records
+that came late, were corrected or went away, whatever arrival time they carry.
+Only changed periods are built and written; the partitions of unchanged ones
+are carried over as they are, and periods that the request no longer covers
+leave the report. Another request builds everything.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +22,7 @@ from pricepanel.plans import report
 from pricepanel.plans.request import ReportRequest
 from pricepanel.sources import sinks
 from pricepanel.sources.catalog import PanelCatalog
-
-STATE_SCHEMA = "request string, period_id int, records bigint, digest decimal(38,0)"
+from pricepanel.sources.versions import PublishedTable
 
 
 @dataclass
@@ -32,17 +31,6 @@ class RefreshResult:
     refreshed_periods: list[int]
 
 
-def _read_state(spark: SparkSession, state_path: str) -> dict[tuple[str, int], tuple]:
-    """``(records, digest)`` per request and period of the last run; empty before the first one."""
-    try:
-        rows = spark.read.schema(STATE_SCHEMA).parquet(state_path).collect()
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return {}
-        raise
-    return {(r["request"], r["period_id"]): (r["records"], r["digest"]) for r in rows}
-
-
 def _request_text(request: ReportRequest) -> str:
     """The request without its period window."""
     window = {"period_to", "periods_back"}
@@ -50,8 +38,8 @@ def _request_text(request: ReportRequest) -> str:
     def content(value):
         if not isinstance(value, DataFrame):
             return value
-        items = value.select(F.col("item_id").cast("long")).distinct()
-        return tuple(items.agg(F.count("item_id"), F.sum(F.xxhash64("item_id").cast("decimal(38,0)"))).first())
+        # Rows may repeat, so sums of hashes tell tables apart.
+        return tuple(value.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*value.columns).cast("decimal(38,0)"))).first())
 
     return repr([(f.name, content(getattr(request, f.name))) for f in fields(request) if f.name not in window])
 
@@ -59,33 +47,29 @@ def _request_text(request: ReportRequest) -> str:
 def refresh_report(catalog: PanelCatalog, request: ReportRequest, folder: str) -> RefreshResult:
     """Bring the report in ``folder`` up to date with the records in ``catalog``.
 
-    The state is written last, so a run that breaks off is simply repeated. The
+    A run that breaks off leaves the last report, and is simply repeated. The
     tag mapping is rewritten on each run since it does not depend on records.
     """
     spark, grain = catalog.spark, request.grain_code
-    data_path, mapping_path, state_path = (f"{folder}/{grain}/{part}" for part in ("data", "tag_mapping", "state"))
+    table = PublishedTable(spark, f"{folder}/{grain}/data")
     selected = periods.period_ids(periods.last_periods(catalog.calendar, grain, request.period_to, request.periods_back))
     obs = catalog.observations.where((F.col("grain") == grain) & F.col("period_id").isin(selected or [-1]))
-    digest = F.sum(F.xxhash64(*obs.columns).cast("decimal(38,0)")).cast("decimal(38,0)")
+    digest = F.sum(F.xxhash64(*obs.columns).cast("decimal(38,0)")).cast("string")
     # One row per requested period.
-    counted = {r["period_id"]: (r["records"], r["digest"]) for r in obs.groupBy("period_id").agg(F.count(F.lit(1)).alias("records"), digest.alias("digest")).collect()}
-    text = _request_text(request)
-    now = {(text, p): counted.get(p, (0, None)) for p in selected}
-    before = _read_state(spark, state_path)
-    todo = sorted(p for (t, p), mark in now.items() if before.get((t, p)) != mark)
-    kept = [p for p in selected if p not in todo]
+    counted = {str(r["period_id"]): [r["records"], r["digest"]] for r in obs.groupBy("period_id").agg(F.count(F.lit(1)).alias("records"), digest.alias("digest")).collect()}
+    now = {"request": _request_text(request), "periods": {str(p): counted.get(str(p), [0, None]) for p in selected}}
+    current = table.current()
+    before = current.notes["periods"] if current and current.notes["request"] == now["request"] else {}
+    todo = sorted(p for p in selected if before.get(str(p)) != now["periods"][str(p)])
+    kept = {str(p) for p in selected if p not in todo}
 
     outputs = report.build_report(catalog, request)
-    sinks.write_table(outputs.tag_mapping, mapping_path)
-    if todo or before.keys() != now.keys():
-        data = outputs.data.where(F.col("period_id").isin(todo or [-1]))
-        if kept:
-            data = data.unionByName(spark.read.parquet(data_path).where(F.col("period_id").isin(kept)).select(*data.columns))
-        sinks.write_table(data, data_path, ("period_id",))
-    state = spark.createDataFrame([(t, p, *mark) for (t, p), mark in now.items()], STATE_SCHEMA)
-    sinks.write_table(state.coalesce(1), state_path)
-    return RefreshResult(data_path, todo)
+    sinks.write_table(outputs.tag_mapping, f"{folder}/{grain}/tag_mapping")
+    if current is None or current.notes != now:
+        changed = outputs.data.where(F.col("period_id").isin(todo or [-1]))
+        table.publish(changed, ("period_id",), keep=lambda p: p["period_id"] in kept, notes=now)
+    return RefreshResult(table.path, todo)
 
 
 def read_report_data(spark: SparkSession, result: RefreshResult) -> DataFrame:
-    return spark.read.parquet(result.data_path).select(*report.REPORT_COLUMNS)
+    return PublishedTable(spark, result.data_path).read().select(*report.REPORT_COLUMNS)

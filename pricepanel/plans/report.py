@@ -73,6 +73,9 @@ class ReportOutputs:
 
 def request_mapping(catalog: PanelCatalog, request: ReportRequest) -> DataFrame:
     """Tag mapping of the request; placeholder rows in item mode."""
+    if isinstance(request.tags, DataFrame):
+        # Of any length: the join itself narrows the hierarchy, and nothing is collected.
+        return tags.tag_mapping(catalog.hierarchy, tags.tag_table(catalog.spark, request.tags), request.hierarchy_ids, request.alphabet)
     if request.tag_mode:
         requested = tags.tag_table(catalog.spark, list(request.tags))
         keyed, keys = tags.keyed_request(catalog.spark, requested, request.alphabet)

@@ -16,7 +16,7 @@ from pricepanel.sources.catalog import grain_code
 class ReportRequest:
     """Parameters of one price-check report.
 
-    Either ``tags`` with ``hierarchy_ids`` (tag mode) or ``item_ids`` (item
+    Either ``tags`` (a list, or a DataFrame with a column ``tag``) with ``hierarchy_ids`` (tag mode) or ``item_ids`` (item
     mode; a list, or a DataFrame with a column ``item_id``) select the products. ``period_to`` and ``periods_back`` pick the last
     N calendar periods of ``grain`` ending at or before ``period_to``.
     ``strict`` makes a zero unit count raise instead of giving a NULL price.
@@ -26,7 +26,7 @@ class ReportRequest:
     grain: str
     period_to: int
     periods_back: int
-    tags: tuple[str, ...] = ()
+    tags: tuple[str, ...] | DataFrame = ()
     hierarchy_ids: tuple[int, ...] = ()
     item_ids: tuple[int, ...] | DataFrame = ()
     attributes: Mapping[str, int] = field(default_factory=lambda: dict(DEFAULT_ATTRIBUTES))
@@ -35,7 +35,8 @@ class ReportRequest:
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "channels", tuple(self.channels))
-        object.__setattr__(self, "tags", tuple(self.tags))
+        if not isinstance(self.tags, DataFrame):
+            object.__setattr__(self, "tags", tuple(self.tags))
         object.__setattr__(self, "hierarchy_ids", tuple(int(h) for h in self.hierarchy_ids))
         if not isinstance(self.item_ids, DataFrame):
             object.__setattr__(self, "item_ids", tuple(int(i) for i in self.item_ids))
@@ -43,7 +44,7 @@ class ReportRequest:
 
     @property
     def tag_mode(self) -> bool:
-        return bool(self.tags)
+        return isinstance(self.tags, DataFrame) or bool(self.tags)
 
     @property
     def grain_code(self) -> str:
@@ -55,12 +56,13 @@ class ReportRequest:
             raise ValueError("the channel list is empty")
         if self.periods_back < 1:
             raise ValueError("periods_back must be at least 1")
-        if self.tags and self.item_ids:
+        by_items = isinstance(self.item_ids, DataFrame) or bool(self.item_ids)
+        if self.tag_mode and by_items:
             raise ValueError("give tags or item ids, not both")
-        if self.tags:
+        if self.tag_mode:
             if not self.hierarchy_ids:
                 raise ValueError("tag mode needs a non-empty hierarchy list")
-        elif not self.item_ids:
+        elif not by_items:
             raise ValueError("give a non-empty tag list or item list")
         if not self.attributes:
             raise ValueError("the attribute mapping is empty")

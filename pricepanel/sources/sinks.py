@@ -5,7 +5,8 @@ allowed where the target folder is absent or carries the marker, so a
 mistaken output path can never wipe data that some other process wrote.
 
 New output is written and marked beside the old one and then takes its place,
-so a write that fails leaves the old output as it was. Output of an earlier run
+so a write that fails leaves the old output as it was. If a run is lost just
+between these two steps, the next read or write here puts the new output in place. Output of an earlier run
 is not deleted: it stays beside the new one as ``<path>.replaced-<id>``.
 """
 
@@ -33,7 +34,20 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def _finish_swap(spark: SparkSession, path: str) -> None:
+    """Put whole new output in its place if a lost run had only moved the old one away."""
+    fs, p, jvm = _fs(spark, path.rstrip("/"))
+    if fs.exists(p) or p.getParent() is None or not fs.exists(p.getParent()):
+        return
+    beside = [s.getPath() for s in fs.listStatus(p.getParent())]
+    moved = any(b.getName().startswith(f"{p.getName()}.replaced-") for b in beside)
+    whole = [b for b in beside if b.getName().startswith(f"{p.getName()}.new-") and fs.exists(jvm.org.apache.hadoop.fs.Path(b, MARKER))]
+    if moved and whole:
+        fs.rename(max(whole, key=lambda b: fs.getFileStatus(b).getModificationTime()), p)
+
+
 def _check_replaceable(spark: SparkSession, path: str) -> None:
+    _finish_swap(spark, path)
     fs, p, jvm = _fs(spark, path)
     if fs.exists(p) and not fs.exists(jvm.org.apache.hadoop.fs.Path(p, MARKER)):
         raise RefusedOverwrite(f"{path} exists and is not a table written by this library")
@@ -130,6 +144,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    _finish_swap(spark, path)
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
