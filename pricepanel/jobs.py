@@ -19,7 +19,10 @@ from pricepanel.functions.measures import AUDIT, VOLUMETRIC, store_group
 from pricepanel.functions.radix import convert_radix, tag_node_key
 from pricepanel.operators import (
     benchmarks,
+    calibration,
     estimates,
+    gaps,
+    inflation,
     items,
     observations,
     outliers,
@@ -577,3 +580,24 @@ def tag_price_check_overview_job(spark: SparkSession, tables_dir: str) -> DataFr
     checks = overview.item_price_checks(estimates.with_expansion(weighted), cat.price_benchmarks)
     node_tags = tags.node_tags(cat.hierarchy).where(F.col("tag").isNotNull()).select("tag")
     return overview.tag_price_check_overview(cat.hierarchy, node_tags, checks)
+
+
+def calibrated_sample_weights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly sample weights on the scale of the shops' own weights, by channel and store group at once."""
+    cat = _catalog(spark, tables_dir)
+    return calibration.calibrated_sample_weights(_weekly_profile(cat), cat.shops)
+
+
+def module_price_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weekly period and module: a price index that shifts in the items sold don't distort."""
+    cat = _catalog(spark, tables_dir)
+    return inflation.module_price_index(_weekly_expanded(cat), cat.products)
+
+
+def missing_shop_estimates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated value of sampled shops in weeks without their records."""
+    cat = _catalog(spark, tables_dir)
+    weekly = records.apply_record_corrections(records.dedupe_resent_records(cat.observations.where(F.col("grain") == "W")))
+    measures = observations.with_measures(observations.known_records(weekly), as_double=False)
+    sequence = periods.period_sequence(cat.calendar.where(F.col("grain") == "W"))
+    return gaps.missing_shop_estimates(measures, cat.shops, sequence, _weekly_profile(cat), cat.products)
