@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pricepanel.functions.measures import MEASURE_COLUMNS, store_group
 from pricepanel.operators import benchmarks, estimates, items, observations, periods, samples, tags
 from pricepanel.plans.request import ReportRequest
+from pricepanel.session import run_folder
 from pricepanel.sources import sinks
 from pricepanel.sources.catalog import PanelCatalog
 
@@ -88,15 +89,26 @@ def _semi(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
 
 
 def build_report(catalog: PanelCatalog, request: ReportRequest) -> ReportOutputs:
-    """Plan both report outputs for ``request``; nothing runs until they are written or read."""
+    """Plan both report outputs for ``request``.
+
+    In tag mode the selected items are resolved and stored right away; all else
+    runs when the outputs are written or read.
+    """
     request.validate()
     grain = request.grain_code
     period_rows = periods.last_periods(catalog.calendar, grain, request.period_to, request.periods_back)
     ids = periods.period_ids(period_rows)
-    # The mapping feeds five item filters; each use is a hierarchy scan narrowed
-    # to the requested node ids, so it is re-read rather than materialised.
     mapping = request_mapping(catalog, request)
-    selected = tags.selected_items(mapping)
+    if request.tag_mode:
+        # Five item-level tables are filtered by the items. Stored once, their list has
+        # a known size, so Spark can send it to the scans instead of shuffling them.
+        path = run_folder(catalog.spark, "report_items")
+        tags.item_tag_lists(mapping).write.parquet(path)
+        tag_lists = catalog.spark.read.schema("item_id bigint, tags array<string>").parquet(path)
+        selected = tag_lists.select("item_id")
+    else:
+        selected = tags.selected_items(mapping)
+        tag_lists = selected.select("item_id", F.array(F.lit("-1")).alias("tags"))
 
     if not ids:
         # No calendar period qualifies: an empty report with the full schema.
@@ -128,10 +140,6 @@ def build_report(catalog: PanelCatalog, request: ReportRequest) -> ReportOutputs
     )
     factors = items.conversion_factors(products)
     ranges = benchmarks.benchmark_ranges(catalog.price_benchmarks, selected)
-    if request.tag_mode:
-        tag_lists = tags.item_tag_lists(mapping)
-    else:
-        tag_lists = selected.select("item_id", F.array(F.lit("-1")).alias("tags"))
 
     # One table for all that is known per item, so the records meet it once.
     item_table = profile_items.join(factors, "item_id", "left").join(tag_lists, "item_id", "inner")
