@@ -18,7 +18,7 @@ from pricepanel.llm.packing import pack_documents
 from pricepanel.llm.shards import shard_of, write_shards
 from pricepanel.llm.simhash import near_duplicates, simhash
 from pricepanel.llm.substring import remove_repeats
-from pricepanel.llm.tool_calls import link_tool_calls
+from pricepanel.llm.tool_calls import link_tool_calls, parameter_schemas
 from pricepanel.llm.urls import judge_urls, page_links
 from pricepanel.llm.warc import GAP, format_record, read_archives, salvage, write_archives
 
@@ -257,7 +257,7 @@ def test_tool_calls(spark):
     got = link_tool_calls(
         spark.createDataFrame(calls, "conv_id long, call_id string, tool string, arguments string, needs array<string>"),
         spark.createDataFrame(results, "conv_id long, call_id string, content string"),
-        spark.createDataFrame(parameters, "tool string, name string, type string, required boolean"),
+        parameter_schemas(spark.createDataFrame(parameters, "tool string, name string, type string, required boolean")),
     )
     rows = {r.call_id: r for r in got.collect()}
     assert {k: r.level for k, r in rows.items()} == {"a": 0, "b": 1, "c": 2, "d": None, "e": None, "f": None, "g": 0, None: 0}
@@ -273,7 +273,7 @@ def test_calls_without_an_id_or_with_a_shared_one_stay(spark):
     got = link_tool_calls(
         spark.createDataFrame([(c, i, "find", a, n) for c, i, a, n in calls], "conv_id long, call_id string, tool string, arguments string, needs array<string>"),
         spark.createDataFrame([(1, i, "r") for i in "abc"], "conv_id long, call_id string, content string"),
-        spark.createDataFrame([("find", "n", "integer", False)], "tool string, name string, type string, required boolean"),
+        parameter_schemas(spark.createDataFrame([("find", "n", "integer", False)], "tool string, name string, type string, required boolean")),
     )
     rows = sorted(((r.conv_id, r.call_id, r.level, r.problems) for r in got.collect()), key=str)
     assert rows == sorted([
