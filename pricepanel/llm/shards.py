@@ -56,29 +56,56 @@ def _shuffle_buckets(seed: int):
     return run
 
 
+def _numbered_copies(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``rows`` with a number in ``copy`` that tells rows of equal id and text apart; 0 where there is only one.
+
+    The numbers are stored with their rows, so a task that runs again finds the same ones.
+    """
+    digest = F.xxhash64(text_col)
+    repeated = rows.groupBy(F.col(id_col).alias("same_id"), digest.alias("same_text")).count().where("count > 1").drop("count")
+    scratch = Scratch(rows.sparkSession, "shard-copies")
+    repeated = scratch.save(repeated, "repeated")
+    if repeated.isEmpty():
+        return rows.withColumn("copy", F.lit(0).cast("long"))
+    same = F.col(id_col).eqNullSafe(F.col("same_id")) & (digest == F.col("same_text"))
+    copies = scratch.save(rows.join(repeated, same, "left_semi").withColumn("copy", F.monotonically_increasing_id()), "copies")
+    return rows.join(repeated, same, "left_anti").withColumn("copy", F.lit(0).cast("long")).unionByName(copies)
+
+
 def write_shards(
     docs: DataFrame, path: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Write ``docs`` as shuffled shards under the new folder ``path`` and return them with their order.
 
     Adds ``shard``, ``bucket`` and ``slot``, the row's place in its shard from
-    0 without gaps; input columns of these names (and ``place``) are replaced.
-    All rows are kept: null texts, repeated rows and rows without an id, which
-    share one shard. The same rows, shards and seed give the same order. An
-    empty table gives empty shards.
+    0 without gaps; input columns of these names (and ``place``, ``copy``) are
+    replaced. Each shard has a folder of its own (``shard=3``), so it can be
+    read alone. All rows are kept: null texts, repeated rows and rows without an
+    id, which share one shard. A shard has as many buckets as its size asks
+    for, and rows of equal id and text spread over them. The same rows, shards
+    and seed give the same order; only among rows of equal id and text it
+    depends on how the input is split. An empty table gives empty shards.
     """
-    size = docs.agg(F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) + 64)).first()[0] or 0
-    per_shard = max(1, -(-size // (shards * bucket_bytes)))
-    rows = docs.drop("shard", "bucket", "slot", "place")
-    spread = F.pmod(F.xxhash64(F.col(id_col), F.col(text_col), F.lit(seed + 1)), F.lit(per_shard))
-    scattered = rows.withColumn("bucket", shard_of(F.col(id_col), shards, seed).cast("long") * per_shard + spread)
-    ordered = scattered.repartition("bucket").sortWithinPartitions("bucket", id_col, F.xxhash64(text_col))
-    written = ordered.mapInArrow(_shuffle_buckets(seed), scattered.withColumn("place", F.lit(0).cast("long")).schema)
-    with shuffles_removed(docs.sparkSession):
-        written.write.parquet(path)
-    stored = docs.sparkSession.read.schema(written.schema).parquet(path).withColumn("shard", F.floor(F.col("bucket") / per_shard).cast("int"))
+    spark = docs.sparkSession
+    rows = docs.drop("shard", "bucket", "slot", "place", "copy")
+    placed = _numbered_copies(rows, id_col, text_col).withColumn("shard", shard_of(F.col(id_col), shards, seed))
+    # One row per shard.
+    sizes = dict(placed.groupBy("shard").agg(F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) + 64)).collect())
+    buckets = [max(1, -(-sizes.get(i, 0) // bucket_bytes)) for i in range(shards)]
+    first = [sum(buckets[:i]) for i in range(shards)]
+    of_shard = lambda numbers: F.get(F.lit(numbers).cast("array<bigint>"), F.col("shard"))
+    spread = F.pmod(F.xxhash64(F.col(id_col), F.col(text_col), F.lit(seed + 1), F.col("copy")), of_shard(buckets))
+    scattered = placed.withColumn("bucket", of_shard(first) + spread)
+    # Neighbouring buckets share a task, so each task writes to few shards.
+    tasks = min(sum(buckets), int(spark.conf.get("spark.sql.shuffle.partitions")) * 4)
+    task = F.floor(F.col("bucket") * tasks / sum(buckets)).cast("int")
+    ordered = scattered.repartitionById(tasks, task).sortWithinPartitions("bucket", id_col, F.xxhash64(text_col), "copy").drop("copy")
+    written = ordered.mapInArrow(_shuffle_buckets(seed), ordered.withColumn("place", F.lit(0).cast("long")).schema)
+    with shuffles_removed(spark):
+        written.write.partitionBy("shard").parquet(path)
+    stored = spark.read.schema(written.schema).parquet(path)
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stored.groupBy("shard", "bucket").count().select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
     # Stored, so that its size is known and a short list reaches the rows without moving them again.
-    offsets = Scratch(docs.sparkSession, "shard-offsets").save(offsets, "offsets")
+    offsets = Scratch(spark, "shard-offsets").save(offsets, "offsets")
     return stored.join(offsets, "bucket").withColumn("slot", F.col("place") + F.col("offset")).drop("place", "offset")
