@@ -19,8 +19,8 @@ keeps pointing to the next position of the same source. Where it ends, the
 positions inside its last words are looked up as well, so a passage that lies
 across the boundary of two factors is found too.
 
-Passages are compared by 64-bit hashes: a passage is taken for another one with
-a probability of (indexed passages) / 2**64.
+Passages are compared by two independent hashes of 80 bits together: a passage
+is taken for another one with a probability of (indexed passages) / 2**80.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.llm.rowkeys import KEY, id_of, with_text_keys
 from pricepanel.llm.scratch import Scratch
-from pricepanel.llm.words import WordSlice, run_hashes, word_slices
+from pricepanel.llm.words import WordSlice, mix, run_hashes, word_slices
 
 
 def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -53,7 +53,8 @@ class _Seeds:
     def __init__(self, part: WordSlice, min_words: int):
         self.length = max(1, (min_words + 1) // 2 - 2)
         self.window = min_words - self.length + 1
-        words = part.hashes()
+        self.words = words = part.hashes()
+        self.min_words = min_words
         self.runs = run_hashes(words, self.length)
         self.passages = run_hashes(words, min_words)
         self.lowest = _sliding(self.runs, self.window, np.minimum)
@@ -61,6 +62,10 @@ class _Seeds:
         self.row = row
         self.whole = row[: len(self.passages)] == row[min_words - 1 :] if len(self.passages) else np.zeros(0, bool)
 
+    def proofs(self) -> np.ndarray:
+        """16 more bits of each passage, from other hashes of its words."""
+        return run_hashes(mix(~self.words), self.min_words).astype(np.uint16).view(np.int16)
+
     def kept_runs(self) -> np.ndarray:
         """Positions of runs that are the smallest of some passage."""
         top = np.zeros(len(self.runs), dtype=np.uint64)
@@ -89,7 +94,7 @@ def _anchors(min_words: int):
 
 
 def _index(min_words: int):
-    """``(passage, id, start)`` of every passage whose standing run is listed in the row's ``runs``."""
+    """``(passage, proof, id, start)`` of every passage whose standing run is listed in the row's ``runs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,11 +105,13 @@ def _index(min_words: int):
                 sizes = np.diff(np.asarray(listed.offsets))
                 at = np.asarray(listed.flatten()) + np.repeat(part.first[:-1], sizes)
                 hit = np.flatnonzero(seeds.whole & np.isin(seeds.lowest, np.unique(seeds.runs[at])))
+                if not len(hit):
+                    continue
                 rows = seeds.row[hit]
                 yield pa.record_batch(
-                    [pa.array(seeds.passages[hit].view(np.int64)), batch.column("id").take(pa.array(part.row + rows)),
+                    [pa.array(seeds.passages[hit].view(np.int64)), pa.array(seeds.proofs()[hit]), batch.column("id").take(pa.array(part.row + rows)),
                      pa.array((hit - part.first[rows]).astype(np.int32))],
-                    ["passage", "id", "start"],
+                    ["passage", "proof", "id", "start"],
                 )
 
     return run
@@ -205,16 +212,16 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, id_col: str = "doc_id",
     )
     scratch.drop(anchors, repeated)
     passages = scratch.save(
-        named.join(blocks, "id").select("id", "text", "runs").mapInArrow(_index(min_words), f"passage bigint, id {kind}, start int"),
+        named.join(blocks, "id").select("id", "text", "runs").mapInArrow(_index(min_words), f"passage bigint, proof smallint, id {kind}, start int"),
         "passages",
     )
     scratch.drop(blocks)
     earliest = scratch.save(
-        passages.groupBy("passage").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1").select("passage", F.col("first.id").alias("source"), F.col("first.start").alias("source_start")),
+        passages.groupBy("passage", "proof").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
+        .where("n > 1").select("passage", "proof", F.col("first.id").alias("source"), F.col("first.start").alias("source_start")),
         "earliest",
     )
-    copied = passages.join(earliest, "passage").where("id <> source or start <> source_start")
+    copied = passages.join(earliest, ["passage", "proof"]).where("id <> source or start <> source_start")
     factors = scratch.save(
         copied.groupBy("id").agg(F.collect_set(F.struct("start", "source", "source_start")).alias("found"))
         .mapInArrow(_factorise(min_words), f"id {kind}, factors array<struct<start:int,words:int,source:{kind},source_start:int>>"),

@@ -1,0 +1,12 @@
+import pyarrow as pa
+
+from pricepanel.llm.substring import _Seeds
+from pricepanel.llm.words import word_slices
+
+
+def test_second_hash_tells_passages_apart():
+    texts = [" ".join(f"w{i}-{j}" for j in range(25)) for i in range(6)]
+    part = next(word_slices(pa.array([*texts, texts[2]])))
+    seeds = _Seeds(part, 20)
+    proofs, passages = seeds.proofs()[part.first[:-1]].tolist(), seeds.passages[part.first[:-1]].tolist()
+    assert len(set(proofs)) == len(set(passages)) == 6 and (proofs[2], passages[2]) == (proofs[6], passages[6])
