@@ -31,7 +31,7 @@ MEMBER = b"\x1f\x8b\x08"
 GAP = "gap"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
-# Compressed bytes unpacked at a time in a damaged member; a power of 16.
+# Compressed bytes unpacked at a time, as zlib copies all that follow a member; a power of 16.
 _PIECE = 1 << 16
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
 _NAME = "<urn:record:{}>"
@@ -144,10 +144,13 @@ def _parse(data: bytes, at: int) -> tuple[Record, int] | None:
 
 def _unpack(data: bytes, at: int) -> tuple[bytes, int | None]:
     """The content of the member at ``at`` as far as it can be unpacked, and its end; None if it is damaged or cut off."""
-    unpacker = zlib.decompressobj(31)
+    unpacker, pieces, end = zlib.decompressobj(31), [], at
     try:
-        text = unpacker.decompress(memoryview(data)[at:])
-        return text, len(data) - len(unpacker.unused_data) if unpacker.eof else None
+        while end < len(data) and not unpacker.eof:
+            piece = data[end : end + _PIECE]
+            pieces.append(unpacker.decompress(piece))
+            end += len(piece)
+        return b"".join(pieces), end - len(unpacker.unused_data) if unpacker.eof else None
     except zlib.error:
         unpacker, pieces, size = zlib.decompressobj(31), [], _PIECE
     while size:  # an error loses the piece's content, so the piece is tried again in smaller ones
@@ -162,9 +165,12 @@ def _unpack(data: bytes, at: int) -> tuple[bytes, int | None]:
 
 def _packed_size(data: bytes, at: int, size: int) -> int:
     """How many bytes of the member at ``at`` hold the first ``size`` bytes of its content."""
-    unpacker = zlib.decompressobj(31)
-    unpacker.decompress(memoryview(data)[at:], size - 1)  # one less, so that damage right behind them isn't reached
-    return len(data) - at - len(unpacker.unconsumed_tail)
+    unpacker, end, left = zlib.decompressobj(31), at, size - 1  # one less, so that damage right behind them isn't reached
+    while left > 0:
+        piece = data[end : end + _PIECE]
+        left -= len(unpacker.decompress(piece, left))
+        end += len(piece) - len(unpacker.unconsumed_tail)
+    return end - at
 
 
 def _records_at(data: bytes, at: int) -> tuple[list[Record], int] | None:
