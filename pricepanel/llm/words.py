@@ -65,15 +65,24 @@ class WordSlice:
         return mix(np.add.reduceat(terms, self.start) * down[self.start])
 
 
+class RunHashes:
+    """Hashes of runs of any length, wherever they start; equal runs of two texts have equal ones."""
+
+    def __init__(self, hashes: np.ndarray):
+        up, self._down = _power_tables(len(hashes) + 1)
+        self._total = np.zeros(len(hashes) + 1, dtype=np.uint64)
+        np.cumsum(hashes * up[: len(hashes)], out=self._total[1:])
+
+    def of(self, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        return (self._total[start + length] - self._total[start]) * self._down[start]
+
+
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of each run of ``length`` consecutive values."""
     n = len(hashes) - length + 1
     if n <= 0:
         return np.zeros(0, dtype=np.uint64)
-    up, down = _power_tables(len(hashes) + 1)
-    total = np.zeros(len(hashes) + 1, dtype=np.uint64)
-    np.cumsum(hashes * up[: len(hashes)], out=total[1:])
-    return mix((total[length:] - total[:n]) * down[:n] + np.uint64(length))
+    return mix(RunHashes(hashes).of(np.arange(n), length) + np.uint64(length))
 
 
 def word_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[WordSlice]:
