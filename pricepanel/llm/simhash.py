@@ -113,7 +113,8 @@ def near_links(prints: DataFrame, max_distance: int, scratch: Scratch, crowded:
     lookups = _union(probes)
     found = table.join(crowds, ["segment", "value"], "left_anti").select("segment", "value", F.col("fingerprint").alias("other"), F.col("id").alias("b"))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other")))
-    near = lookups.join(found, ["segment", "value"]).where((F.col("fingerprint") != F.col("other")) & (distance <= max_distance))
+    # Spark doesn't count the rows that a ball adds, and would take the lookups of a large corpus for a table to broadcast.
+    near = lookups.join(found.hint("merge"), ["segment", "value"]).where((F.col("fingerprint") != F.col("other")) & (distance <= max_distance))
     links = near.select(F.col("id").alias("a"), "b")
     if crowds.isEmpty():
         return links

@@ -90,6 +90,15 @@ def test_near_duplicates(spark, docs, crowded):
     assert [got.get(i, i) for i in range(len(prints))] == label
 
 
+def test_lookups_of_near_fingerprints_are_never_broadcast(spark, tmp_path):
+    from pricepanel.llm.scratch import Scratch
+    from pricepanel.llm.simhash import near_links
+
+    rows = spark.range(50).select(F.xxhash64("id").alias("fingerprint"), "id")
+    plan = near_links(rows, 2, Scratch(spark, "test"))._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "Inner" in line]
+
+
 def test_blank_texts_and_copies_share_a_group(docs):
     got = {r.doc_id: (r.fingerprint, r.component_id) for r in near_duplicates(docs).collect()}
     assert got[60][1] == 3 and got[62] == got[63] == got[64] == (0, 62)
