@@ -154,4 +154,5 @@ def near_duplicates(
         distinct.join(groups, distinct["id"] == groups["node"], "left")
         .select("fingerprint", F.coalesce("component", "id").alias("component_id")), "labels"
     )
-    return prints.join(labels, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    # One row per different text, in files far smaller than the rows are in memory.
+    return prints.join(labels.hint("merge"), "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")

@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline as pipeline
+from pricepanel.llm.simhash import near_duplicates
 
 
 def some_words(seed: int, count: int = 60) -> str:
@@ -35,6 +36,12 @@ def test_one_row_of_near_copies_stays(stage):
     assert stage("near copies", [(None, a), (5, a), (5, a), (9, a), (None, b), (None, b)]) == [(5, a), (None, b)]
 
 
+def test_groups_of_near_copies_are_never_broadcast(spark):
+    docs = spark.createDataFrame([(i, some_words(i)) for i in range(5)], "doc_id long, text string")
+    plan = near_duplicates(docs)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_repeated_passages_are_cut_once_per_row(stage):
     a, b, c = some_words(2), some_words(3), some_words(4)
     rows = [(None, f"{a} {c}"), (1, a), (4, f"{a} {b}"), (4, f"{a} last words")]
