@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.operators.records import apply_record_corrections, corrected_partitions
+from pricepanel.operators.records import PIECE, apply_record_corrections, corrected_partitions, dealt_by_period
 from pricepanel.sources import sinks
 from pricepanel.sources.catalog import check_schema
 from pricepanel.sources.schemas import OBSERVATION_COLUMNS, OBSERVATIONS
@@ -24,7 +24,7 @@ PARTITION_COLUMNS = ("grain", "period_id")
 
 def write_records(df: DataFrame, path: str) -> str:
     """Write records as the table partitioned by grain and period, replacing earlier output."""
-    return sinks.write_table(df.select(*OBSERVATION_COLUMNS), path, PARTITION_COLUMNS)
+    return sinks.write_table(df.select(*OBSERVATION_COLUMNS), path, PARTITION_COLUMNS, clustered=PIECE in df.columns)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -109,6 +109,6 @@ def merge_corrections(spark: SparkSession, records_path: str) -> list[tuple[str,
     touched = sorted((r["grain"], int(r["period_id"])) for r in affected.collect())
     if not touched:
         return []
-    rows = current.where(partition_filter(touched))
-    sinks.replace_partitions(apply_record_corrections(rows).select(*OBSERVATION_COLUMNS), records_path, PARTITION_COLUMNS)
+    rows = dealt_by_period(current.where(partition_filter(touched)))
+    sinks.replace_partitions(apply_record_corrections(rows), records_path, PARTITION_COLUMNS, clustered=True)
     return touched

@@ -58,12 +58,12 @@ def _mark(spark: SparkSession, path: str) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(p, MARKER), True).close()
 
 
-def _save(df: DataFrame, folder: str, partition_by: Sequence[str], fmt: str) -> None:
+def _save(df: DataFrame, folder: str, partition_by: Sequence[str], fmt: str, clustered: bool = False) -> None:
     """Write ``df`` to a new folder; nothing of it stays if that fails."""
     spark = df.sparkSession
     writer = df.write.format(fmt)
     if partition_by:
-        writer = df.hint("rebalance", *partition_by).write.format(fmt).partitionBy(*partition_by)
+        writer = (df if clustered else df.hint("rebalance", *partition_by)).write.format(fmt).partitionBy(*partition_by)
     if fmt == "csv":
         writer = writer.option("header", "true")
     try:
@@ -89,18 +89,18 @@ def _swap(spark: SparkSession, new: str, path: str) -> None:
     _written_here.add(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> str:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet", *, clustered: bool = False) -> str:
     """Write ``df`` to ``path``, replacing an earlier table written there; returns ``path``.
 
     ``df`` may read that earlier table. A ``rebalance`` hint clusters rows by
     the partition columns, so each task writes few files per partition, while
     adaptive execution splits a partition that is far larger than the others
-    into advisory-sized pieces.
+    into advisory-sized pieces. Rows that are ``clustered`` so already stay where they are.
     """
     spark, path = df.sparkSession, path.rstrip("/")
     _check_replaceable(spark, path)
     new = f"{path}.new-{uuid.uuid4().hex[:12]}"
-    _save(df, new, partition_by, fmt)
+    _save(df, new, partition_by, fmt, clustered)
     _swap(spark, new, path)
     return path
 
@@ -113,7 +113,7 @@ def _partitions(fs, folder, depth: int) -> list:
     return [leaf for b in below for leaf in _partitions(fs, b, depth - 1)]
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], *, clustered: bool = False) -> str:
     """Replace only the partitions present in ``df``; other partitions stay as they are.
 
     Each new partition is written in full before any old one moves, and old ones
@@ -124,7 +124,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     _check_replaceable(spark, path)
     stamp = uuid.uuid4().hex[:12]
     new, old = f"{path}.new-{stamp}", f"{path}.replaced-{stamp}"
-    _save(df, new, partition_by, "parquet")
+    _save(df, new, partition_by, "parquet", clustered)
     fs, root, jvm = _fs(spark, new)
     for leaf in _partitions(fs, root, len(partition_by)):
         name = "/".join(str(leaf).rsplit("/", len(partition_by))[1:])

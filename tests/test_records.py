@@ -47,6 +47,13 @@ def test_corrections_keep_latest_version(spark):
     assert again.exceptAll(cur).count() == 0 and cur.exceptAll(again).count() == 0
 
 
+def test_copies_and_corrections_move_the_records_once(spark):
+    for rows in (_rows(spark), records.dealt_by_period(_rows(spark))):
+        current = records.apply_record_corrections(records.dedupe_resent_records(rows))
+        assert current._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+        assert current.count() == 5
+
+
 def test_merge_rewrites_only_corrected_partitions(spark):
     folder = tempfile.mkdtemp(prefix="records-")
     path = ingest.write_records(records.dedupe_resent_records(_rows(spark)), f"{folder}/records")
