@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.functions.measures import KNOWN_RECORD_TYPES, VOLUMETRIC, utc_date
+from pricepanel.operators.records import RECORD_KEY
 from pricepanel.sources.schemas import OBSERVATION_COLUMNS
 
 LATE_AFTER_DAYS = 28
@@ -58,9 +59,12 @@ def zero_unit_records(observations: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_records(observations: DataFrame) -> DataFrame:
-    """Records stored more than once, identical in every column, with their copy count."""
+    """Records stored more than once, identical in every column, with their copy count.
+
+    Copies are rare, so rows are brought together before they are counted.
+    """
     return (
-        observations.groupBy(*OBSERVATION_COLUMNS)
+        observations.repartition(*RECORD_KEY).groupBy(*OBSERVATION_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )

@@ -7,6 +7,7 @@ import tempfile
 import pytest
 
 from pricepanel.operators import records
+from pricepanel.operators.quality import exact_duplicate_records
 from pricepanel.sources import ingest
 from pricepanel.sources.catalog import SchemaMismatch
 from tests.helpers import observations, table
@@ -54,6 +55,13 @@ def test_copies_and_corrections_move_the_records_once(spark):
         assert current.count() == 5
 
 
+def test_duplicates_are_counted_after_the_records_are_brought_together(spark):
+    found = exact_duplicate_records(_rows(spark))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan.split("Exchange ")[0] and "HashAggregate" not in plan.split("Exchange ")[1]
+    assert [(r["item_id"], r["copies"]) for r in found.collect()] == [(1, 2)]
+
+
 def test_merge_rewrites_only_corrected_partitions(spark):
     folder = tempfile.mkdtemp(prefix="records-")
     path = ingest.write_records(records.dedupe_resent_records(_rows(spark)), f"{folder}/records")
