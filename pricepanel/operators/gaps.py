@@ -6,6 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.functions.measures import store_group
+from pricepanel.session import run_folder
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    path = f"{run_folder(rows.sparkSession, 'item_values')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _trends(by_shop: DataFrame, groups: DataFrame, weeks: int) -> DataFrame:
@@ -34,7 +41,8 @@ def missing_shop_estimates(measures: DataFrame, shops: DataFrame, sequence: Data
     weeks = sequence.select("period_id", "seq")
     groups = shops.select("shop_id", store_group().alias("store_group"))
     records = measures.join(weeks, "period_id").join(groups, "shop_id")
-    per_item = records.groupBy("seq", "shop_id", "store_group", "item_id").agg(F.sum("value").alias("value"))
+    # Stored, as shops, modules and trends are all summed from it.
+    per_item = _stored(records.groupBy("seq", "shop_id", "store_group", "item_id").agg(F.sum("value").alias("value")))
     by_shop = per_item.groupBy("seq", "shop_id", "store_group").agg(F.sum("value").alias("value"))
     by_module = per_item.join(products.select("item_id", "module_id"), "item_id").groupBy("shop_id", F.col("seq").alias("last_seq"), "module_id").agg(F.sum("value").alias("last_value"))
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pricepanel import jobs
 from pricepanel.operators import calibration, gaps, inflation, observations as obs, periods
 from tests.helpers import observations, table
 
@@ -62,3 +63,8 @@ def test_missing_shops_follow_their_peers(spark):
     want |= {(p, "O", 7, 202452): 8.0 for p in (202501, 202502)}
     assert {(r.period_id, r.shop_id, r.module_id, r.last_period): pytest.approx(r.estimated_value) for r in got} == want and len(got) == len(want)
     assert measures.where(F.lit(False)).isEmpty() and gaps.missing_shop_estimates(measures.where("1 = 0"), shops, sequence, profile, products).collect() == []
+
+
+def test_missing_shops_are_estimated_from_stored_item_values(spark, sf_dir):
+    files = jobs.missing_shop_estimates_job(spark, sf_dir).inputFiles()
+    assert any("item_values" in f for f in files) and not any("observations.parquet" in f for f in files)
