@@ -8,18 +8,31 @@ rest to a quarantine table with the reason.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.operators.records import PIECE, apply_record_corrections, corrected_partitions, dealt_by_period
+from pricepanel.operators.records import (
+    PIECE,
+    apply_record_corrections,
+    corrected_partitions,
+    dealt_by_period,
+    merge_marked_records,
+)
 from pricepanel.sources import sinks
 from pricepanel.sources.catalog import check_schema
 from pricepanel.sources.schemas import OBSERVATION_COLUMNS, OBSERVATIONS
 from pricepanel.sources.versions import PublishedTable
 
 PARTITION_COLUMNS = ("grain", "period_id")
+# Note of a published table of current records: by period, how many records are merged and how many wait for it.
+PERIODS = "periods"
+
+
+def period_key(partition: Mapping[str, object]) -> str:
+    return f"{partition['grain']}/{partition['period_id']}"
 
 
 def write_records(df: DataFrame, path: str) -> str:
@@ -28,10 +41,20 @@ def write_records(df: DataFrame, path: str) -> str:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read the partitioned record table, published in versions or not, with its declared column types and order."""
+    """Read the partitioned record table, published in versions or not, with its declared column types and order.
+
+    In a table of current records, periods with waiting records are merged as they are read.
+    """
     published = PublishedTable(spark, path)
-    if published.numbers():
-        return published.read().select(*OBSERVATION_COLUMNS)
+    version = published.current()
+    if version:
+        waiting = {k: sum(counts) for k, counts in version.notes.get(PERIODS, {}).items() if counts[1]}
+        rows = published.read(version, only=lambda p: period_key(p) not in waiting).select(*OBSERVATION_COLUMNS)
+        if not waiting:
+            return rows
+        unmerged = published.read(version, only=lambda p: period_key(p) in waiting)
+        merged = merge_marked_records(dealt_by_period(unmerged, sum(waiting.values())))
+        return rows.unionByName(merged.select(*OBSERVATION_COLUMNS))
     return spark.read.schema(OBSERVATIONS).parquet(path).select(*OBSERVATION_COLUMNS)
 
 

@@ -87,15 +87,16 @@ class PublishedTable:
         numbers = self.numbers()
         return self.version(numbers[-1]) if numbers else None
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of ``version``, or of the current one."""
+    def read(self, version: Version | None = None, only: Callable[[dict[str, str]], bool] | None = None) -> DataFrame:
+        """The rows of ``version``, or of the current one; ``only`` chooses partitions by their values."""
         version = version or self.current()
         if version is None:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        if not version.folders:
+        folders = [f for f in version.folders if only is None or only(partition_values(f))]
+        if not folders:
             return self.spark.createDataFrame([], version.schema)
         reader = self.spark.read.schema(version.schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{f}" for f in version.folders]).select(*version.schema.names)
+        return reader.parquet(*[f"{self.path}/{f}" for f in folders]).select(*version.schema.names)
 
     def publish(
         self, df: DataFrame, partition_by: Sequence[str] = (), *, keep: Callable[[dict[str, str]], bool] | None = None,

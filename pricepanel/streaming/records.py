@@ -6,8 +6,9 @@ progress in a checkpoint folder, so a stopped job resumes where it stopped:
 
 * ingestion appends valid records to the published table partitioned by grain
   and period, and quarantined ones to a side table through a file sink;
-* current records are kept in a published table into which each micro-batch
-  is merged, so re-sent copies and corrections take effect as they arrive;
+* current records are kept in a published table. A period's new records wait
+  beside it until they are as many as its merged ones, and are merged then. Readers
+  merge what waits, so re-sent copies and corrections take effect as they arrive;
 * channel totals keep running counts and sums per (grain, period, channel)
   in checkpointed state and rewrite the small totals table on every batch,
   so a replayed batch rewrites the same content;
@@ -32,15 +33,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricepanel.functions.measures import fact_sales, value
 from pricepanel.operators.observations import known_records
-from pricepanel.operators.records import CORRECTED, merge_current_records
+from pricepanel.operators.records import PIECE, dealt_by_period, mark_corrected, merge_marked_records
 from pricepanel.operators.quality import LATE_AFTER_DAYS, with_delay
 from pricepanel.sources import sinks
-from pricepanel.sources.ingest import PARTITION_COLUMNS, classify_records, partition_filter
+from pricepanel.sources.ingest import PARTITION_COLUMNS, PERIODS, classify_records, period_key
 from pricepanel.sources.schemas import OBSERVATION_COLUMNS, OBSERVATIONS
-from pricepanel.sources.versions import PublishedTable
+from pricepanel.sources.versions import PublishedTable, Version
 
-# Tells from its partition values whether an old partition stays as it is.
-Keep = Callable[[dict[str, str]], bool]
+# Turns valid records, and the version before them, into what is published and how.
+Step = Callable[[DataFrame, Version | None], tuple[DataFrame, dict[str, object]]]
 ALERT_COLUMNS = ("grain", "period_id", "shop_id", "item_id", "code_ref", "record_type", "received_at", "delay_days")
 
 
@@ -90,8 +91,8 @@ def start_observation_ingest(
     then an exactly matching shop id. Calendar and shops are static tables
     joined to every micro-batch.
     """
-    def append(batch: DataFrame) -> tuple[DataFrame, Keep]:
-        return batch, lambda partition: True
+    def append(batch: DataFrame, before: Version | None) -> tuple[DataFrame, dict[str, object]]:
+        return batch, {"keep": lambda partition: True}
 
     stream = record_stream(spark, landing_dir, max_files_per_trigger)
     return _start_ingest(stream, calendar, shops, append, records_path, quarantine_path, checkpoint_dir, available_now)
@@ -112,25 +113,40 @@ def start_current_records(
     """Keep one table of current records: copies stand once, corrections replace what they correct.
 
     Checks and quarantine are those of :func:`start_observation_ingest`. A
-    micro-batch rewrites only the periods that it brings records for.
+    period is rewritten only when its records have doubled since the last time,
+    so all rewriting together grows with the records and not with the number of
+    micro-batches. Read the table with :func:`pricepanel.sources.ingest.read_records`.
     """
     table = PublishedTable(spark, records_path)
 
-    def merge(batch: DataFrame) -> tuple[DataFrame, Keep]:
+    def merge(batch: DataFrame, before: Version | None) -> tuple[DataFrame, dict[str, object]]:
         # Bounded by the calendar.
-        touched = sorted((r["grain"], r["period_id"]) for r in batch.select(*PARTITION_COLUMNS).distinct().collect())
-        before = table.read().where(partition_filter(touched)) if table.numbers() else batch.limit(0).withColumn(CORRECTED, F.lit(False))
-        return merge_current_records(before, batch), lambda p: (p["grain"], int(p["period_id"])) not in touched
+        arrived = {period_key(r): r["count"] for r in batch.groupBy(*PARTITION_COLUMNS).count().collect()}
+        periods = dict(before.notes.get(PERIODS, {})) if before else {}
+        full = set()
+        rows = sum(arrived.values())
+        for key, count in arrived.items():
+            merged, waiting = periods.get(key, (0, 0))
+            periods[key] = (merged, waiting + count)
+            if waiting + count >= merged:
+                full.add(key)
+                rows += merged + waiting
+                periods[key] = (merged + waiting + count, 0)
+        marked = mark_corrected(batch)
+        if before:
+            marked = table.read(before, only=lambda p: period_key(p) in full).unionByName(marked)
+        current = merge_marked_records(dealt_by_period(marked, rows)).drop(PIECE)
+        return current, {"keep": lambda p: period_key(p) not in full, "notes": {PERIODS: periods}, "clustered": True}
 
     stream = record_stream(spark, landing_dir, max_files_per_trigger)
     return _start_ingest(stream, calendar, shops, merge, records_path, quarantine_path, checkpoint_dir, available_now)
 
 
 def _start_ingest(
-    stream: DataFrame, calendar: DataFrame, shops: DataFrame, step: Callable[[DataFrame], tuple[DataFrame, Keep]],
+    stream: DataFrame, calendar: DataFrame, shops: DataFrame, step: Step,
     records_path: str, quarantine_path: str, checkpoint_dir: str, available_now: bool,
 ) -> IngestStreams:
-    """``step`` turns a batch of valid records into new partitions and tells which old ones stay."""
+    """``step`` turns a batch of valid records into new partitions and tells which old ones stay and what to note."""
     table = PublishedTable(stream.sparkSession, records_path)
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -139,8 +155,8 @@ def _start_ingest(
             return
         batch.persist()
         try:
-            rows, keep = step(batch)
-            table.publish(rows, PARTITION_COLUMNS, keep=keep, notes={"batch": batch_id})
+            rows, how = step(batch, before)
+            table.publish(rows, PARTITION_COLUMNS, **how | {"notes": {"batch": batch_id, **how.get("notes", {})}})
         finally:
             batch.unpersist()
 

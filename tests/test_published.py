@@ -124,3 +124,19 @@ def test_compacting_keeps_rows_and_lets_the_stream_go_on(spark, tmp_path):
     assert len(files) <= 4
     streams.compact_records(spark, path)
     assert rows(published.read()) == before
+
+
+def test_few_late_records_wait_instead_of_rewriting_their_period(spark, tmp_path):
+    calendar = table(spark, "calendar", [(202501, "W", "WK", dt.date(2025, 1, 1), dt.date(2025, 1, 7))])
+    shops = table(spark, "shops", [("S1", "GROC", "R", "T", "C", "A", "OPEN", None, "SCAN")])
+    # made-up records: ten at first, then a correction, a copy and a new one by themselves
+    first = [dict(item_id=i, slot1=1, slot2=1) for i in range(10)]
+    later = [dict(item_id=1, slot1=1, slot2=2, modified_flag=1, received_at=dt.datetime(2025, 2, 1)), dict(item_id=2, slot1=1, slot2=1), dict(item_id=10, slot1=1, slot2=1)]
+    published, kept = PublishedTable(spark, f"{tmp_path}/t"), set()
+    for sent in (first, *[[r] for r in later]):
+        observations(spark, sent).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        streams.start_current_records(spark, *[f"{tmp_path}/in", calendar, shops, f"{tmp_path}/t", f"{tmp_path}/bad", f"{tmp_path}/ck"]).await_drained()
+        assert kept <= set(published.current().folders)
+        kept = set(published.current().folders)
+    want = apply_record_corrections(observations(spark, first + later).distinct())
+    assert rows(read_records(spark, published.path)) == rows(want) and want.count() == 11
