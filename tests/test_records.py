@@ -88,3 +88,10 @@ def test_ingest_quarantines_and_rejects_bad_schema(spark):
     _rows(spark).drop("slot5").write.parquet(bad)
     with pytest.raises(SchemaMismatch):
         ingest.ingest_observations(spark, bad, cal, shops, f"{folder}/ok2", f"{folder}/bad2")
+
+
+def test_more_records_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(records, "TASK_ROWS", 1)
+    many = observations(spark, [dict(item_id=i) for i in range(40)])
+    assert records.dealt_by_period(many).rdd.getNumPartitions() == 40
+    assert records.dedupe_resent_records(records.dealt_by_period(many.union(many))).count() == 40
