@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.functions.measures import round_half_even_2
+from pricepanel.operators.records import task_count
 
 
 def effective_weight() -> F.Column:
@@ -153,17 +154,24 @@ def item_distribution(expanded: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def brand_market_shares(expanded: DataFrame, products: DataFrame, brands: DataFrame, market_entries: DataFrame) -> DataFrame:
+def brand_market_shares(
+    expanded: DataFrame, products: DataFrame, brands: DataFrame, market_entries: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """Per (period, market, module, brand): items, expanded value and its share of the module's value there.
 
     A record counts once in each market of its shop. Records are summed per
     (period, shop, item) before they are spread over markets, and per item there
     before items meet their brands. NULL modules and brands are groups of their own.
+    Most of these sums are of few records, so the records are dealt out to
+    ``tasks`` tasks first (by default by their number), which bounds a task's memory.
     """
+    tasks = tasks or task_count(expanded)
     memberships = market_entries.select("period_id", "shop_id", "market_id").distinct()
     value = _cents("expanded_value")
-    per_shop = expanded.groupBy("period_id", "shop_id", "item_id").agg(F.sum(value).alias("value"))
-    per_market = per_shop.join(memberships, ["period_id", "shop_id"]).groupBy("period_id", "market_id", "item_id").agg(F.sum("value").alias("value"))
+    by_shop = expanded.select("period_id", "shop_id", "item_id", "expanded_value").repartition(tasks, "period_id", "shop_id")
+    per_shop = by_shop.groupBy("period_id", "shop_id", "item_id").agg(F.sum(value).alias("value"))
+    by_item = per_shop.join(memberships, ["period_id", "shop_id"]).repartition(tasks, "period_id", "item_id")
+    per_market = by_item.groupBy("period_id", "market_id", "item_id").agg(F.sum("value").alias("value"))
     per_brand = (
         with_modules(per_market, products).join(brands, "item_id", "left").groupBy("period_id", "market_id", "module_id", "brand")
         .agg(F.count(F.lit(1)).alias("items"), F.sum("value").alias("value"))

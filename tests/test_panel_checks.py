@@ -99,3 +99,16 @@ def test_items_as_a_table(spark, sf_dir):
         assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
     with pytest.raises(ValueError, match="empty"):
         report.build_report(catalog, jobs.replace(WEEKLY_ITEM_REQUEST, item_ids=ids.where(F.lit(False))))
+
+
+def dealt_to(df, tasks):
+    """How many times the plan of ``df`` deals rows out to this many tasks."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count(f", {tasks}\n")
+
+
+def test_shares_deal_records_out_before_summing_them(spark):
+    expanded = spark.createDataFrame([(1, "S1", 1, 1.0, 2.0, 10.0)], EXPANDED)
+    brands = spark.createDataFrame([(1, "acme")], "item_id long, brand string")
+    entries = spark.createDataFrame([(1, "S1", "A")], "period_id int, shop_id string, market_id string")
+    shares = estimates.brand_market_shares(expanded, table(spark, "products", [product(1)]), brands, entries, 37)
+    assert dealt_to(shares, 37) == 2 and [r.share for r in shares.collect()] == [1.0]
