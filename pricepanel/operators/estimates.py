@@ -117,37 +117,38 @@ def _cents(column: str) -> F.Column:
     return F.col(column).cast("decimal(28,2)")
 
 
-def item_distribution(expanded: DataFrame, products: DataFrame) -> DataFrame:
+def item_distribution(expanded: DataFrame, products: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per (period, item): selling shops, their weighted share, and their share of the module's value.
 
     A shop sells an item if a record of it has fact sales above 0. Records are
-    reduced to one row per (period, shop, item) and then to one per (period,
-    shop, module), which is all that selling shops need to meet.
+    reduced to one row per (period, shop, item), beside which a window puts the
+    shop's value of the whole module. Most of these groups are small, so rows are
+    dealt out to ``tasks`` tasks first (by default by the number of records),
+    which bounds a task's memory.
     """
+    tasks = tasks or task_count(expanded)
     sold = F.coalesce(F.col("fact_sales") > 0, F.lit(False))
-    by_item = with_modules(expanded, products).groupBy("period_id", "shop_id", "module_id", "item_id").agg(
-        F.bool_or(sold).alias("sold"),
-        F.coalesce(F.sum(_cents("expanded_value")), F.lit(0)).alias("value"),
-        F.coalesce(F.max(F.col("weight").cast("decimal(18,4)")), F.lit(0)).alias("weight"),
+    value = F.coalesce(F.sum(_cents("expanded_value")), F.lit(0))
+    weight = F.coalesce(F.max(F.col("weight").cast("decimal(18,4)")), F.lit(0))
+    known = with_modules(expanded, products)
+    period_totals = known.groupBy("period_id", "shop_id").agg(weight.alias("weight")).groupBy("period_id").agg(F.sum("weight").alias("all_weights"))
+    module_totals = known.groupBy("period_id", "module_id").agg(value.alias("all_values"))
+
+    by_shop = known.select("period_id", "shop_id", "module_id", "item_id", "fact_sales", "expanded_value", "weight").repartition(tasks, "period_id", "shop_id")
+    by_item = by_shop.groupBy("period_id", "shop_id", "module_id", "item_id").agg(
+        F.bool_or(sold).alias("sold"), value.alias("value"), weight.alias("weight")
     )
-    by_module = by_item.groupBy("period_id", "shop_id", F.col("module_id").alias("m_module_id")).agg(F.sum("value").alias("module_value"))
-    weights = by_item.groupBy("period_id", "shop_id").agg(F.max("weight").alias("weight"))
-    period_totals = weights.groupBy("period_id").agg(F.sum("weight").alias("all_weights"))
-    module_totals = by_module.groupBy("period_id", "m_module_id").agg(F.sum("module_value").alias("all_values"))
-
-    same_module = F.col("module_id").eqNullSafe(F.col("m_module_id"))
-
-    def on(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
-        renamed = right.withColumnsRenamed({k: f"r_{k}" for k in keys})
-        equal = [F.col(k) == F.col(f"r_{k}") for k in keys]
-        return left.join(renamed, [*equal, same_module]).drop("m_module_id", *[f"r_{k}" for k in keys])
-
-    selling = on(by_item.where("sold"), by_module, "period_id", "shop_id")
-    items = selling.groupBy("period_id", "item_id", "module_id").agg(
-        F.count(F.lit(1)).alias("shops"), F.sum("weight").alias("weight"), F.sum("module_value").alias("module_value")
+    # A window spans the items of one module in one shop.
+    module = Window.partitionBy("period_id", "shop_id", "module_id")
+    selling = by_item.withColumn("module_value", F.sum("value").over(module)).where("sold")
+    items = (
+        selling.select("period_id", "item_id", "module_id", "weight", "module_value").repartition(tasks, "period_id", "item_id")
+        .groupBy("period_id", "item_id", "module_id")
+        .agg(F.count(F.lit(1)).alias("shops"), F.sum("weight").alias("weight"), F.sum("module_value").alias("module_value"))
     )
-    with_totals = on(items.join(period_totals, "period_id"), module_totals, "period_id")
-    return with_totals.select(
+    totals = module_totals.join(period_totals, "period_id").withColumnsRenamed({"period_id": "t_period_id", "module_id": "t_module_id"})
+    same = (F.col("period_id") == F.col("t_period_id")) & F.col("module_id").eqNullSafe(F.col("t_module_id"))
+    return items.join(totals, same).select(
         "period_id", "item_id", "shops",
         F.try_divide(F.col("weight").cast("double"), F.col("all_weights").cast("double")).alias("numeric_distribution"),
         F.try_divide(F.col("module_value").cast("double"), F.col("all_values").cast("double")).alias("weighted_distribution"),

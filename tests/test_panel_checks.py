@@ -112,3 +112,9 @@ def test_shares_deal_records_out_before_summing_them(spark):
     entries = spark.createDataFrame([(1, "S1", "A")], "period_id int, shop_id string, market_id string")
     shares = estimates.brand_market_shares(expanded, table(spark, "products", [product(1)]), brands, entries, 37)
     assert dealt_to(shares, 37) == 2 and [r.share for r in shares.collect()] == [1.0]
+
+
+def test_distribution_deals_records_out_before_summing_them(spark):
+    expanded = spark.createDataFrame([(1, "S1", 1, 1.0, 2.0, 10.0)], EXPANDED)
+    found = estimates.item_distribution(expanded, table(spark, "products", [product(1)]), 37)
+    assert dealt_to(found, 37) == 2 and [r.shops for r in found.collect()] == [1]
