@@ -7,6 +7,7 @@ validity ranges, late arrivals and gaps in reporting.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -184,15 +185,19 @@ def item_shop_coverage(known: DataFrame) -> DataFrame:
 
 
 def approx_item_shop_coverage(known: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """As :func:`item_shop_coverage` with a HyperLogLog++ shop count (fixed memory per group).
+    """As :func:`item_shop_coverage` with a HyperLogLog shop count.
 
-    At ``rsd`` 0.02 the sketch keeps 4096 registers (about 3 KiB per group) and
-    its relative standard error is about 1.6 %, so a 5 % error bound holds for
-    well over 99 % of groups; small groups are counted almost exactly by the
-    sketch's linear-counting range.
+    A sketch is as small as its shops are few and has at most 4096 registers at
+    ``rsd`` 0.02. Its relative standard error is then about 1.6 %, so a 5 % error
+    bound holds for well over 99 % of groups; small groups are counted almost
+    exactly. Spark sorts the records by group and keeps one sketch at a time, so
+    many groups need no more memory than few.
     """
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
+    # Hashed here, since sketches leave out empty texts.
+    shop = F.when(F.col("shop_id").isNotNull(), F.xxhash64("shop_id"))
     out = known.groupBy("grain", "period_id", "item_id").agg(
-        F.approx_count_distinct("shop_id", rsd).alias("shops_approx"), F.count(F.lit(1)).alias("records")
+        F.hll_sketch_estimate(F.hll_sketch_agg(shop, registers)).alias("shops_approx"), F.count(F.lit(1)).alias("records")
     )
     return out.withColumn("shops_approx", F.greatest(F.col("shops_approx"), F.lit(1)))
 

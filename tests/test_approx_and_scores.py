@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from pricepanel import jobs
 from pricepanel.operators.outliers import price_outlier_scores
-from tests.helpers import table
+from pricepanel.operators.quality import approx_item_shop_coverage
+from tests.helpers import observations, table
 
 
 def test_approx_shop_counts_within_tolerance(spark, sf_dir):
@@ -136,3 +137,10 @@ def test_planted_price_errors_in_stored_records_are_found(spark, sf_dir):
     tampered.unpersist()
     assert stats["planted"] > 50
     assert stats["found"] >= 0.9 * stats["planted"]
+
+
+def test_approx_shop_counts_keep_one_sketch_at_a_time(spark):
+    sent = observations(spark, [dict(item_id=1, shop_id=s) for s in ("S1", "S1", "S2", "")] + [dict(item_id=2)])
+    found = approx_item_shop_coverage(sent)
+    assert "ObjectHashAggregate" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.item_id, r.shops_approx, r.records) for r in found.collect()) == [(1, 3, 4), (2, 1, 1)]
