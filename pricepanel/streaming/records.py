@@ -203,6 +203,10 @@ def channel_totals(records: DataFrame, shops: DataFrame) -> DataFrame:
     )
 
 
+# The totals are few, and every part of their state costs each micro-batch a task and some files.
+TOTALS_PARTS = 4
+
+
 def start_channel_totals(
     spark: SparkSession,
     landing_dir: str,
@@ -228,7 +232,13 @@ def start_channel_totals(
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_dir)
     )
-    return _run(writer, available_now)
+    # A stream takes this setting when it first starts, and keeps it in its checkpoint.
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", TOTALS_PARTS)
+    try:
+        return _run(writer, available_now)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
 
 
 def late_alerts(records: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streaming jobs over landing files, with a stop and restart between two drops."""
 
 import datetime as dt
+import os
 import tempfile
 
 from pricepanel.sources.ingest import read_records
@@ -86,3 +87,17 @@ def test_channel_totals_and_late_alerts(spark):
     )
     alerts = [(r["shop_id"], r["delay_days"]) for r in spark.read.parquet(f"{folder}/alerts").collect()]
     assert alerts == [("S2", 40)]
+
+
+def test_channel_totals_keep_their_small_state_in_few_parts(spark):
+    _, shops = _dims(spark)
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 9)
+    try:
+        folder = _run_twice(
+            spark, lambda f: streams.start_channel_totals(spark, f"{f}/landing", shops, f"{f}/totals", f"{f}/ck")
+        )
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "9"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert len([n for n in os.listdir(f"{folder}/ck/state/0") if n.isdigit()]) == streams.TOTALS_PARTS
