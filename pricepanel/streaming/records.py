@@ -139,26 +139,31 @@ def start_current_records(
         return current, {"keep": lambda p: period_key(p) not in full, "notes": {PERIODS: periods}, "clustered": True}
 
     stream = record_stream(spark, landing_dir, max_files_per_trigger)
-    return _start_ingest(stream, calendar, shops, merge, records_path, quarantine_path, checkpoint_dir, available_now)
+    return _start_ingest(stream, calendar, shops, merge, records_path, quarantine_path, checkpoint_dir, available_now, reread=True)
 
 
 def _start_ingest(
     stream: DataFrame, calendar: DataFrame, shops: DataFrame, step: Step,
-    records_path: str, quarantine_path: str, checkpoint_dir: str, available_now: bool,
+    records_path: str, quarantine_path: str, checkpoint_dir: str, available_now: bool, *, reread: bool = False,
 ) -> IngestStreams:
-    """``step`` turns a batch of valid records into new partitions and tells which old ones stay and what to note."""
+    """``step`` turns a batch of valid records into new partitions and tells which old ones stay and what to note.
+
+    A batch is held in memory only if the step has to ``reread`` it.
+    """
     table = PublishedTable(stream.sparkSession, records_path)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         before = table.current()
         if before and before.notes["batch"] >= batch_id:
             return
-        batch.persist()
+        if reread:
+            batch.persist()
         try:
             rows, how = step(batch, before)
             table.publish(rows, PARTITION_COLUMNS, **how | {"notes": {"batch": batch_id, **how.get("notes", {})}})
         finally:
-            batch.unpersist()
+            if reread:
+                batch.unpersist()
 
     classified = classify_records(stream, calendar, shops)
     valid = (
