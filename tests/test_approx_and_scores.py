@@ -144,3 +144,22 @@ def test_approx_shop_counts_keep_one_sketch_at_a_time(spark):
     found = approx_item_shop_coverage(sent)
     assert "ObjectHashAggregate" in found._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.item_id, r.shops_approx, r.records) for r in found.collect()) == [(1, 3, 4), (2, 1, 1)]
+
+
+def test_scored_records_move_once_however_large_the_item_tables_are(spark):
+    # made-up prices: one item with and one without a store group's benchmark
+    priced = spark.createDataFrame(
+        [("W", 202501, f"S{i}", 1 + i % 2, "C", "K:T" if i % 3 else None, 10.0 + i) for i in range(12)],
+        "grain string, period_id int, shop_id string, item_id long, code_ref string, store_group string, fact_price double",
+    )
+    products = table(spark, "products", [(1, "R", "n", 1, "m", 1, "s", [])])
+    ranges = spark.createDataFrame([(1, "K:T", 10.0), (1, None, 12.0)], "item_id long, store_group string, mean_price double")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scored = price_outlier_scores(priced, products, ranges)
+        assert "SortMergeJoin" not in scored._jdf.queryExecution().executedPlan().toString()
+        found = {(r.item_id, r.store_group, r.module_id, r.benchmark_price) for r in scored.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found == {(1, "K:T", 1, 10.0), (1, None, 1, 12.0), (2, "K:T", None, None), (2, None, None, None)}
