@@ -163,3 +163,23 @@ def test_scored_records_move_once_however_large_the_item_tables_are(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert found == {(1, "K:T", 1, 10.0), (1, None, 1, 12.0), (2, "K:T", None, None), (2, None, None, None)}
+
+
+def test_a_price_is_worked_out_once_and_counts_only_if_positive(spark):
+    # made-up prices: two of the item's six records have no usable one
+    calls = spark.sparkContext.accumulator(0)
+
+    def worked_out(price):
+        calls.add(1)
+        return price
+
+    prices = [10.0, 11.0, 0.0, 12.0, None, 10.5]
+    rows = [("W", 202501, f"S{i}", 1, "C", "K:T", p) for i, p in enumerate(prices)]
+    priced = spark.createDataFrame(
+        rows, "grain string, period_id int, shop_id string, item_id long, code_ref string, store_group string, raw double"
+    ).withColumn("fact_price", F.udf(worked_out, "double")("raw"))
+    products = table(spark, "products", [(1, "R", "n", 1, "m", 1, "s", [])])
+    ranges = spark.createDataFrame([(1, "K:T", 10.0)], "item_id long, store_group string, mean_price double")
+    scored = price_outlier_scores(priced, products, ranges).collect()
+    assert sorted((r.shop_id, r.group_records) for r in scored) == [("S0", 4), ("S1", 4), ("S3", 4), ("S5", 4)]
+    assert calls.value == len(prices)
